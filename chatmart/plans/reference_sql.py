@@ -234,6 +234,183 @@ RUN_CHECKS_SQL = (
 )
 
 
+
+# Export lines tagged with their header format.
+TAGGED_LINES_CTE = r"""
+t AS (
+  SELECT source, line_no, line,
+         CASE WHEN regexp_matches(line, '^[0-9]{2}/[0-9]{2}/[0-9]{4}, [0-9]{2}:[0-9]{2} - ')
+                THEN 'dmy_24h'
+              WHEN regexp_matches(line, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}, [0-9]{1,2}:[0-9]{2}\x{202F}(AM|PM) - ')
+                THEN 'mdy_12h' END AS format
+  FROM export_lines
+)
+"""
+
+HEADERS_CTE = (
+    r"""
+hp AS (
+  SELECT source, line_no, format, line, split_part(line, ' - ', 1) AS stamp,
+         substr(line, length(split_part(line, ' - ', 1)) + 4) AS rest
+  FROM t WHERE format IS NOT NULL
+),
+hf AS (
+  SELECT *,
+    CAST(CASE WHEN format = 'dmy_24h' THEN regexp_extract(line, '^([0-9]{2})/([0-9]{2})/([0-9]{4})', 1)
+              ELSE regexp_extract(line, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})', 2) END AS INTEGER) AS d,
+    CAST(CASE WHEN format = 'dmy_24h' THEN regexp_extract(line, '^([0-9]{2})/([0-9]{2})/([0-9]{4})', 2)
+              ELSE regexp_extract(line, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})', 1) END AS INTEGER) AS mo,
+    CASE WHEN format = 'dmy_24h'
+         THEN CAST(regexp_extract(line, '^([0-9]{2})/([0-9]{2})/([0-9]{4})', 3) AS INTEGER)
+         ELSE CAST(regexp_extract(line, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})', 3) AS INTEGER)
+              + CASE WHEN CAST(regexp_extract(line, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})', 3) AS INTEGER) >= 69
+                     THEN 1900 ELSE 2000 END END AS y,
+    CAST(regexp_extract(line, ', ([0-9]{1,2}):([0-9]{2})', 1) AS INTEGER) AS hh,
+    CAST(regexp_extract(line, ', ([0-9]{1,2}):([0-9]{2})', 2) AS INTEGER) AS mi,
+    regexp_extract(line, '\x{202F}(AM|PM) - ', 1) AS ampm,
+    instr(rest, ':') AS colon
+  FROM hp
+),
+hv AS (
+  SELECT *,
+    CASE WHEN format = 'dmy_24h' THEN CASE WHEN hh BETWEEN 0 AND 23 THEN hh END
+         ELSE CASE WHEN hh BETWEEN 1 AND 12 THEN hh % 12 + CASE WHEN ampm = 'PM' THEN 12 ELSE 0 END END
+    END AS h24
+  FROM hf
+),
+headers AS (
+  SELECT source, line_no, format, stamp,
+    CASE WHEN colon > 1 THEN substr(rest, 1, colon - 1) END AS sender,
+    regexp_replace(CASE WHEN colon > 1 THEN substr(rest, colon + 1) ELSE rest END,
+                   '^"""
+    + UNICODE_SPACE_RE2
+    + r"""+', '') AS head,
+    CASE WHEN mo BETWEEN 1 AND 12 AND d >= 1 AND h24 IS NOT NULL AND mi BETWEEN 0 AND 59
+              AND d <= day(last_day(make_date(y, mo, 1)))
+         THEN make_timestamp(y, mo, d, h24, mi, 0) END AS timestamp
+  FROM hv
+)
+"""
+)
+
+ASSIGNED_CTE = r"""
+a AS (
+  SELECT *, max(CASE WHEN format IS NOT NULL THEN line_no END)
+              OVER (PARTITION BY source ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS header_line
+  FROM t
+)
+"""
+
+TAILS_CTE = (
+    r"""
+tails AS (
+  SELECT source, header_line AS line_no,
+         string_agg(' ' || regexp_replace(line, '^"""
+    + UNICODE_SPACE_RE2
+    + "+|"
+    + UNICODE_SPACE_RE2
+    + r"""+$', '', 'g'), '' ORDER BY line_no) AS tail
+  FROM a WHERE format IS NULL AND header_line IS NOT NULL
+  GROUP BY source, header_line
+),
+msgs AS (
+  SELECT h.source, h.line_no, h.timestamp, h.sender, h.head, tl.tail
+  FROM headers h LEFT JOIN tails tl USING (source, line_no)
+)
+"""
+)
+
+_INGEST_WITH = "WITH " + TAGGED_LINES_CTE + "," + HEADERS_CTE + "," + ASSIGNED_CTE + "," + TAILS_CTE
+
+CLASSIFY_LINES_SQL = "WITH " + TAGGED_LINES_CTE + " SELECT source, line_no, format FROM t"
+
+EXTRACT_HEADERS_SQL = (
+    "WITH " + TAGGED_LINES_CTE + "," + HEADERS_CTE
+    + " SELECT source, line_no, format, stamp, sender, head FROM headers"
+)
+
+PARSE_TIMESTAMPS_SQL = (
+    "WITH " + TAGGED_LINES_CTE + "," + HEADERS_CTE
+    + " SELECT source, line_no, format, stamp, timestamp FROM headers"
+)
+
+ASSEMBLE_MESSAGES_SQL = (
+    _INGEST_WITH
+    + " SELECT source, line_no, timestamp, sender, head || coalesce(tail, '') AS message FROM msgs"
+)
+
+ASSEMBLE_MESSAGES_OVERWRITE_SQL = (
+    _INGEST_WITH
+    + " SELECT source, line_no, timestamp, sender,"
+    + " CASE WHEN tail IS NULL THEN head ELSE tail || substr(head, length(tail) + 1) END AS message"
+    + " FROM msgs"
+)
+
+AUDIT_EXPORTS_SQL = (
+    _INGEST_WITH
+    + r""",
+bad AS (SELECT source, count(*) AS n FROM headers WHERE timestamp IS NULL GROUP BY source)
+SELECT a.source, count(*) AS n_lines,
+       count(*) FILTER (WHERE a.format IS NOT NULL) AS n_messages,
+       CAST(count(DISTINCT a.format) AS BIGINT) AS n_formats,
+       CAST(coalesce(max(bad.n), 0) AS BIGINT) AS n_bad_stamps,
+       count(*) FILTER (WHERE a.header_line IS NULL) AS n_preamble,
+       count(*) FILTER (WHERE a.format IS NOT NULL) = 0 AS rejected
+FROM a LEFT JOIN bad USING (source)
+GROUP BY a.source
+"""
+)
+
+QUARANTINE_CTE = r"""
+q AS (
+  SELECT a.source, a.line_no, 'bad_stamp' AS reason
+  FROM a JOIN headers h ON a.source = h.source AND a.header_line = h.line_no
+  WHERE h.timestamp IS NULL
+  UNION ALL
+  SELECT source, line_no, 'no_header' FROM a
+  WHERE source IN (SELECT source FROM a GROUP BY source HAVING count(format) = 0)
+)
+"""
+
+QUARANTINE_BAD_EXPORTS_SQL = _INGEST_WITH + "," + QUARANTINE_CTE + " SELECT * FROM q"
+
+CHATS_FROM_EXPORTS_CTE = r"""
+seed AS (
+  SELECT source, line_no, timestamp, sender, nullif(head || coalesce(tail, ''), '') AS message
+  FROM msgs WHERE timestamp IS NOT NULL
+)
+"""
+
+EXPORT_TO_CHAT_SEED_SQL = _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE + " SELECT * FROM seed"
+
+OUT_OF_ORDER_STAMPS_SQL = (
+    _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE
+    + r""",
+pm AS (
+  SELECT source, line_no, timestamp,
+         max(timestamp) OVER (PARTITION BY source ORDER BY line_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier
+  FROM seed
+)
+SELECT source, line_no, timestamp, max_earlier,
+       CAST(datediff('minute', timestamp, max_earlier) AS BIGINT) AS lag_minutes
+FROM pm WHERE timestamp < max_earlier
+"""
+)
+
+INGEST_SQL = {
+    "classify_lines": CLASSIFY_LINES_SQL,
+    "extract_headers": EXTRACT_HEADERS_SQL,
+    "parse_timestamps": PARSE_TIMESTAMPS_SQL,
+    "assemble_messages": ASSEMBLE_MESSAGES_SQL,
+    "assemble_messages_overwrite": ASSEMBLE_MESSAGES_OVERWRITE_SQL,
+    "audit_exports": AUDIT_EXPORTS_SQL,
+    "quarantine_bad_exports": QUARANTINE_BAD_EXPORTS_SQL,
+    "export_to_chat_seed": EXPORT_TO_CHAT_SEED_SQL,
+    "out_of_order_stamps": OUT_OF_ORDER_STAMPS_SQL,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -257,4 +434,5 @@ def reference_sql() -> dict[str, str]:
         "check_positive_integer": CHECK_POSITIVE_INTEGER_SQL,
         "check_not_blank": CHECK_NOT_BLANK_SQL,
         "run_checks": RUN_CHECKS_SQL,
+        **INGEST_SQL,
     }
