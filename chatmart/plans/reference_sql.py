@@ -411,6 +411,261 @@ INGEST_SQL = {
 }
 
 
+
+DAILY_ACTIVITY_SUMMARY_SQL = "WITH " + WORDS_CTE + r""",
+base AS (
+  SELECT CAST(timestamp AS DATE) AS date, count(*) AS n_messages,
+         count(DISTINCT sender) AS n_senders,
+         count(*) FILTER (WHERE sender IS NULL) AS n_notices,
+         count(*) FILTER (WHERE message IS NULL) AS n_null_messages
+  FROM chat_messages GROUP BY 1
+),
+w AS (SELECT date, count(*) AS n_words, count(DISTINCT word) AS n_distinct_words FROM words GROUP BY 1)
+SELECT base.*, coalesce(w.n_words, 0) AS n_words, coalesce(w.n_distinct_words, 0) AS n_distinct_words
+FROM base LEFT JOIN w USING (date)
+"""
+
+MEMBER_ACTIVITY_PROFILE_SQL = "WITH " + WORDS_CTE + r""",
+base AS (
+  SELECT sender, count(*) AS n_messages, count(DISTINCT CAST(timestamp AS DATE)) AS n_active_days,
+         min(timestamp) AS first_seen, max(timestamp) AS last_seen
+  FROM chat_messages WHERE sender IS NOT NULL GROUP BY sender
+),
+w AS (SELECT sender, count(*) AS n_words FROM words WHERE sender IS NOT NULL GROUP BY sender)
+SELECT base.*, coalesce(w.n_words, 0) AS n_words FROM base LEFT JOIN w USING (sender)
+"""
+
+HOUR_WEEKDAY_HEATMAP_SQL = r"""
+SELECT CAST(isodow(CAST(timestamp AS DATE)) AS INTEGER) AS week_day,
+       CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS n_messages
+FROM chat_messages GROUP BY ALL
+"""
+
+HOUR_CLASS_CTE = r"""
+h AS (
+  SELECT CAST(i AS BIGINT) AS hour_key,
+         CASE WHEN i BETWEEN 5 AND 8 THEN 'Early bird'
+              WHEN i BETWEEN 9 AND 10 OR i BETWEEN 13 AND 16 THEN 'Slacker'
+              WHEN i BETWEEN 11 AND 12 THEN 'Anti-social'
+              WHEN i BETWEEN 17 AND 19 THEN 'Loner'
+              ELSE 'Nocturnal bird' END AS animal_type
+  FROM range(24) t(i)
+)
+"""
+
+DAILY_HOUR_CLASS_COUNTS_SQL = "WITH " + FACT_CHAT_CTE + "," + HOUR_CLASS_CTE + r"""
+SELECT fc.date_key AS date, h.animal_type, count(*) AS n_messages, count(DISTINCT fc.sender) AS n_senders
+FROM fc LEFT JOIN h USING (hour_key) WHERE fc.date_key IS NOT NULL GROUP BY ALL
+"""
+
+MEMBER_RANKINGS_ALLTIME_SQL = r"""
+SELECT sender, count(*) AS total_messages, min(timestamp) AS active_from, max(timestamp) AS active_to,
+       rank() OVER (ORDER BY count(*) DESC) AS rank
+FROM chat_messages GROUP BY sender
+"""
+
+MONTHLY_MEMBER_RANKINGS_SQL = r"""
+SELECT *, rank() OVER (PARTITION BY year, month ORDER BY total_messages DESC) AS rank
+FROM (
+  SELECT CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month, sender,
+         count(*) AS total_messages
+  FROM chat_messages GROUP BY ALL
+)
+"""
+
+NEW_MEMBERS_MONTHLY_SQL = r"""
+SELECT CAST(year(f) AS INTEGER) AS year, CAST(month(f) AS INTEGER) AS month, count(*) AS n_new_senders
+FROM (SELECT sender, min(timestamp) AS f FROM chat_messages WHERE sender IS NOT NULL GROUP BY sender)
+GROUP BY ALL
+"""
+
+MESSAGE_LENGTH_STATS_SQL = r"""
+SELECT sender, count(*) AS n_messages, avg(length(message)) AS avg_chars,
+       CAST(max(length(message)) AS BIGINT) AS max_chars,
+       count(*) FILTER (WHERE length(message) > 1000) AS n_long
+FROM chat_messages WHERE sender IS NOT NULL AND message IS NOT NULL GROUP BY sender
+"""
+
+DUPLICATE_MESSAGES_SQL = r"""
+SELECT timestamp, sender, message, count(*) AS n_copies
+FROM chat_messages GROUP BY ALL HAVING count(*) > 1
+"""
+
+OUT_OF_CALENDAR_SUMMARY_SQL = r"""
+SELECT CAST(timestamp AS DATE) AS date, count(*) AS n_messages, count(DISTINCT sender) AS n_senders
+FROM chat_messages
+WHERE CAST(timestamp AS DATE) NOT IN (SELECT date FROM landing_calendar WHERE date IS NOT NULL)
+GROUP BY 1
+"""
+
+SENDER_NAME_VARIANTS_SQL = (
+    r"""
+WITH s AS (
+  SELECT sender, count(*) AS n FROM chat_messages WHERE sender IS NOT NULL GROUP BY sender
+),
+k AS (
+  SELECT sender, n,
+         lower(regexp_replace(replace(regexp_replace(nfc_normalize(sender), '^"""
+    + UNICODE_SPACE_RE2
+    + "+|"
+    + UNICODE_SPACE_RE2
+    + r"""+$', '', 'g'), 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS sender_key
+  FROM s
+)
+SELECT sender_key, list_sort(list(sender)) AS variants, CAST(sum(n) AS BIGINT) AS n_messages
+FROM k GROUP BY sender_key HAVING count(*) >= 2
+"""
+)
+
+CONVERSATION_SESSIONS_SQL = r"""
+WITH st AS (SELECT DISTINCT timestamp FROM chat_messages),
+fl AS (
+  SELECT timestamp,
+         CASE WHEN lag(timestamp) OVER (ORDER BY timestamp) IS NULL
+                OR timestamp - lag(timestamp) OVER (ORDER BY timestamp) > INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS s
+  FROM st
+),
+sid AS (SELECT timestamp, sum(s) OVER (ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS id FROM fl)
+SELECT min(c.timestamp) AS session_start, max(c.timestamp) AS session_end,
+       count(*) AS n_messages, count(DISTINCT c.sender) AS n_senders
+FROM chat_messages c JOIN sid USING (timestamp) GROUP BY sid.id
+"""
+
+MEMBER_ACTIVE_STREAKS_SQL = r"""
+WITH d AS (SELECT DISTINCT sender, CAST(timestamp AS DATE) AS day FROM chat_messages WHERE sender IS NOT NULL),
+i AS (SELECT sender, day, day - CAST(row_number() OVER (PARTITION BY sender ORDER BY day) AS INTEGER) AS island FROM d),
+r AS (SELECT sender, island, count(*) AS len, min(day) AS start FROM i GROUP BY ALL),
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY sender ORDER BY len DESC, start) AS rn,
+         sum(len) OVER (PARTITION BY sender) AS total
+  FROM r
+)
+SELECT sender, len AS longest_streak, start AS streak_start, CAST(total AS BIGINT) AS n_active_days
+FROM b WHERE rn = 1
+"""
+
+REPLY_GAP_SQL = r"""
+WITH m AS (SELECT CAST(timestamp AS DATE) AS date, sender, timestamp FROM chat_messages WHERE sender IS NOT NULL),
+f AS (SELECT date, sender, min(timestamp) AS first_message FROM m GROUP BY ALL),
+p AS (
+  SELECT f.date, f.sender, f.first_message,
+         (SELECT max(m.timestamp) FROM m
+          WHERE m.date = f.date AND m.timestamp < f.first_message AND m.sender <> f.sender) AS previous_other
+  FROM f
+)
+SELECT *, CAST(datediff('minute', previous_other, first_message) AS BIGINT) AS gap_minutes FROM p
+"""
+
+ANIMAL_TYPE_ALLTIME_SQL = "WITH " + FACT_CHAT_CTE + "," + HOUR_CLASS_CTE + r""",
+c AS (
+  SELECT fc.sender, h.animal_type, count(*) AS count
+  FROM fc JOIN landing_calendar d ON fc.date_key = d.date
+  LEFT JOIN h ON fc.hour_key = h.hour_key
+  WHERE d.holiday IS NULL AND d.day_name NOT IN ('Saturday', 'Sunday')
+  GROUP BY ALL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY sender ORDER BY count DESC, animal_type) AS rn,
+         sum(count) OVER (PARTITION BY sender) AS total
+  FROM c
+)
+SELECT sender, animal_type, count, CAST(total AS BIGINT) AS total FROM r WHERE rn = 1
+"""
+
+HOLIDAY_VS_WORKDAY_ACTIVITY_SQL = "WITH " + FACT_CHAT_CTE + r"""
+SELECT fc.sender,
+  count(*) FILTER (WHERE fc.date_key IS NOT NULL AND d.holiday IS NULL
+                   AND d.day_name NOT IN ('Saturday', 'Sunday')) AS n_working,
+  count(*) FILTER (WHERE fc.date_key IS NOT NULL AND d.holiday IS NULL
+                   AND d.day_name IN ('Saturday', 'Sunday')) AS n_weekend,
+  count(*) FILTER (WHERE fc.date_key IS NOT NULL AND d.holiday IS NOT NULL) AS n_holiday,
+  count(*) FILTER (WHERE fc.date_key IS NULL) AS n_outside
+FROM fc LEFT JOIN landing_calendar d ON fc.date_key = d.date
+GROUP BY fc.sender
+"""
+
+TOPIC_TREND_WEEKLY_SQL = "WITH " + WORDS_CTE + "," + TOPICS_CTE + r""",
+c AS (
+  SELECT CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start, topic, count(*) AS mentions
+  FROM words JOIN topics ON words.word = topics.topic GROUP BY ALL
+)
+SELECT *, rank() OVER (PARTITION BY week_start ORDER BY mentions DESC) AS rank FROM c
+"""
+
+MEMBER_TOPIC_AFFINITY_SQL = "WITH " + WORDS_CTE + "," + TOPICS_CTE + r""",
+c AS (
+  SELECT sender, topic, count(*) AS mentions
+  FROM words JOIN topics ON words.word = topics.topic WHERE sender IS NOT NULL GROUP BY ALL
+)
+SELECT sender, topic, mentions,
+       CAST(mentions AS DOUBLE) / sum(mentions) OVER (PARTITION BY sender) AS share,
+       rank() OVER (PARTITION BY sender ORDER BY mentions DESC) AS rank
+FROM c
+"""
+
+MEMBER_TOP_WORDS_SQL = "WITH " + WORDS_CTE + r""",
+c AS (SELECT sender, word, count(*) AS n FROM words WHERE sender IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY sender ORDER BY n DESC, word) AS rank FROM c)
+SELECT sender, rank, word, n FROM r WHERE rank <= 10
+"""
+
+DAILY_KEYWORDS_TFIDF_SQL = "WITH " + WORDS_CTE + r""",
+c AS (SELECT date, word, count(*) AS c FROM words GROUP BY ALL),
+t AS (SELECT date, sum(c) AS total FROM c GROUP BY date),
+df AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+nd AS (SELECT count(DISTINCT date) AS n FROM c),
+s AS (
+  SELECT c.date, c.word,
+         (CAST(c.c AS DOUBLE) / CAST(t.total AS DOUBLE)) * ln(CAST(nd.n AS DOUBLE) / CAST(df.df AS DOUBLE)) AS score
+  FROM c JOIN t USING (date) JOIN df USING (word), nd
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY score DESC, word) AS rank FROM s)
+SELECT date, rank, word, score FROM r WHERE rank <= 5
+"""
+
+TOPIC_COOCCURRENCE_SQL = r"""
+WITH rows AS (SELECT row_number() OVER () AS rid, message FROM chat_messages WHERE message IS NOT NULL),
+toks AS (SELECT rid, unnest(regexp_split_to_array(message, '[ \t\n\f\r]+')) AS tok FROM rows),
+w AS (
+  SELECT rid,
+         regexp_replace(
+           lower(regexp_replace(replace(tok, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')),
+           '^([^.,?!;:"''`+=<>|&%$~*^]*)[.,?!;:"''`+=<>|&%$~*^]+', '\1') AS word
+  FROM toks
+),
+""" + TOPICS_CTE + r""",
+mt AS (SELECT DISTINCT rid, topic FROM w JOIN topics ON w.word = topics.topic)
+SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS n_messages
+FROM mt a JOIN mt b ON a.rid = b.rid AND a.topic < b.topic
+GROUP BY ALL
+"""
+
+ANALYSIS_SQL = {
+    "daily_activity_summary": DAILY_ACTIVITY_SUMMARY_SQL,
+    "member_activity_profile": MEMBER_ACTIVITY_PROFILE_SQL,
+    "hour_weekday_heatmap": HOUR_WEEKDAY_HEATMAP_SQL,
+    "daily_hour_class_counts": DAILY_HOUR_CLASS_COUNTS_SQL,
+    "member_rankings_alltime": MEMBER_RANKINGS_ALLTIME_SQL,
+    "monthly_member_rankings": MONTHLY_MEMBER_RANKINGS_SQL,
+    "new_members_monthly": NEW_MEMBERS_MONTHLY_SQL,
+    "message_length_stats": MESSAGE_LENGTH_STATS_SQL,
+    "duplicate_messages": DUPLICATE_MESSAGES_SQL,
+    "out_of_calendar_summary": OUT_OF_CALENDAR_SUMMARY_SQL,
+    "sender_name_variants": SENDER_NAME_VARIANTS_SQL,
+    "conversation_sessions": CONVERSATION_SESSIONS_SQL,
+    "member_active_streaks": MEMBER_ACTIVE_STREAKS_SQL,
+    "reply_gap": REPLY_GAP_SQL,
+    "animal_type_alltime": ANIMAL_TYPE_ALLTIME_SQL,
+    "holiday_vs_workday_activity": HOLIDAY_VS_WORKDAY_ACTIVITY_SQL,
+    "topic_trend_weekly": TOPIC_TREND_WEEKLY_SQL,
+    "member_topic_affinity": MEMBER_TOPIC_AFFINITY_SQL,
+    "member_top_words": MEMBER_TOP_WORDS_SQL,
+    "daily_keywords_tfidf": DAILY_KEYWORDS_TFIDF_SQL,
+    "topic_cooccurrence": TOPIC_COOCCURRENCE_SQL,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -435,4 +690,5 @@ def reference_sql() -> dict[str, str]:
         "check_not_blank": CHECK_NOT_BLANK_SQL,
         "run_checks": RUN_CHECKS_SQL,
         **INGEST_SQL,
+        **ANALYSIS_SQL,
     }
