@@ -97,7 +97,7 @@ def _tails(assigned: DataFrame, chunk_size: int) -> DataFrame:
     )
 
 
-def _messages(assigned: DataFrame, formats, continuation: str, chunk_size: int) -> DataFrame:
+def assemble_assigned(assigned: DataFrame, formats, continuation: str, chunk_size: int) -> DataFrame:
     """One row per header line with its assembled message text."""
     headers = _header_fields(assigned, formats)
     tails = _tails(assigned, chunk_size).withColumnRenamed("header_line", "line_no")
@@ -128,7 +128,7 @@ def assemble_messages(
     start of the header text instead. An empty message stays empty here.
     """
     assigned = assign_lines(lines, formats, chunk_size)
-    return _messages(assigned, formats, continuation, chunk_size)
+    return assemble_assigned(assigned, formats, continuation, chunk_size)
 
 
 def _source_status(assigned: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def audit_exports(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = D
     ).withColumn("rejected", F.col("n_messages") == 0)
 
 
-def _quarantine(assigned: DataFrame, formats) -> DataFrame:
+def quarantine_assigned(assigned: DataFrame, formats) -> DataFrame:
     """Held-back lines with their reason, from lines already assigned to headers."""
     bad_headers = (
         assigned.filter(F.col("format").isNotNull())
@@ -179,7 +179,7 @@ def quarantine_lines(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int
     'no_header' for every line of an export without a header line;
     'bad_stamp' for a header with an impossible stamp and its continuation lines.
     """
-    return _quarantine(assign_lines(lines, formats, chunk_size), formats)
+    return quarantine_assigned(assign_lines(lines, formats, chunk_size), formats)
 
 
 def parse_chats(
@@ -195,12 +195,12 @@ def parse_chats(
     NULL). Lines before an export's first header are dropped.
     """
     assigned = assign_lines(lines, formats, chunk_size)
-    messages = _messages(assigned, formats, continuation, chunk_size)
+    messages = assemble_assigned(assigned, formats, continuation, chunk_size)
     chats = messages.filter(F.col("timestamp").isNotNull()).select(
         "source", "line_no", "timestamp", "sender",
         F.when(F.col("message") != "", F.col("message")).alias("message"),
     )
-    return chats, _quarantine(assigned, formats), audit_exports(lines, formats, chunk_size)
+    return chats, quarantine_assigned(assigned, formats), audit_exports(lines, formats, chunk_size)
 
 
 def export_problems(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:

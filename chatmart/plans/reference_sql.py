@@ -666,6 +666,116 @@ ANALYSIS_SQL = {
 }
 
 
+
+BUILD_WAREHOUSE_SQL = (
+    "WITH " + WORDS_CTE + "," + FACT_WORD_COUNT_CTE + "," + FACT_CHAT_CTE + "," + TOPICS_CTE
+    + "," + TOPIC_RANKINGS_CTE
+    + r""",
+mr AS (SELECT DISTINCT date_key, sender FROM fc),
+an AS (
+  SELECT DISTINCT fc.date_key, fc.sender FROM fc JOIN landing_calendar d ON fc.date_key = d.date
+  WHERE d.holiday IS NULL AND d.day_name NOT IN ('Saturday', 'Sunday')
+)
+SELECT 'dim_date' AS table_name, (SELECT count(*) FROM landing_calendar) AS row_count
+UNION ALL SELECT 'dim_hour', 24
+UNION ALL SELECT 'dim_topic', (SELECT count(*) FROM topics)
+UNION ALL SELECT 'fact_chat', (SELECT count(*) FROM fc)
+UNION ALL SELECT 'fact_word_count', (SELECT count(*) FROM fwc)
+UNION ALL SELECT 'report_member_rankings', (SELECT count(*) FROM mr)
+UNION ALL SELECT 'report_topic_rankings', (SELECT count(*) FROM tr)
+UNION ALL SELECT 'report_animal_types', (SELECT count(*) FROM an)
+"""
+)
+
+WAREHOUSE_TEST_SUITE_SQL = (
+    "WITH " + WORDS_CTE + "," + FACT_WORD_COUNT_CTE
+    + r""",
+dd AS (SELECT date AS date_key, week_day + 1 AS week_day, day_name, month FROM landing_calendar),
+r AS (
+  SELECT 'dim_date' AS table_name, 'date_key' AS column_name, 'unique' AS check_name,
+         (SELECT count(*) FROM (SELECT date_key FROM dd WHERE date_key IS NOT NULL
+                                GROUP BY date_key HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'dim_date', 'date_key', 'not_null', (SELECT count(*) FROM dd WHERE date_key IS NULL)
+  UNION ALL SELECT 'dim_date', 'week_day', 'not_null', (SELECT count(*) FROM dd WHERE week_day IS NULL)
+  UNION ALL SELECT 'dim_date', 'week_day', 'in_range',
+            (SELECT count(*) FROM dd WHERE week_day < 1 OR week_day > 7)
+  UNION ALL SELECT 'dim_date', 'day_name', 'not_null', (SELECT count(*) FROM dd WHERE day_name IS NULL)
+  UNION ALL SELECT 'dim_date', 'day_name', 'accepted_values',
+            (SELECT count(DISTINCT day_name) FROM dd WHERE day_name NOT IN
+             ('Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'))
+  UNION ALL SELECT 'dim_date', 'month', 'in_range', (SELECT count(*) FROM dd WHERE month < 1 OR month > 12)
+  UNION ALL SELECT 'dim_hour', 'hour_key', 'unique', 0
+  UNION ALL SELECT 'dim_hour', 'hour_key', 'not_null', 0
+  UNION ALL SELECT 'dim_hour', 'animal_type', 'not_null', 0
+  UNION ALL SELECT 'dim_hour', 'animal_type', 'accepted_values', 0
+  UNION ALL SELECT 'fact_word_count', 'date_key', 'not_null', (SELECT count(*) FROM fwc WHERE date_key IS NULL)
+  UNION ALL SELECT 'fact_word_count', 'word', 'not_null', (SELECT count(*) FROM fwc WHERE word IS NULL)
+  UNION ALL SELECT 'fact_word_count', 'word', 'not_blank',
+            (SELECT count(*) FROM fwc WHERE regexp_full_match(word, '[ \t\n\f\r]*'))
+  UNION ALL SELECT 'fact_word_count', 'count', 'not_null', (SELECT count(*) FROM fwc WHERE count IS NULL)
+  UNION ALL SELECT 'fact_word_count', 'count', 'is_positive_integer', (SELECT count(*) FROM fwc WHERE count < 1)
+)
+SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r
+"""
+)
+
+MERGE_OVERLAPPING_EXPORTS_SQL = (
+    _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE
+    + r""",
+e AS (SELECT timestamp, sender, message, count(*) AS n FROM chat_messages GROUP BY ALL),
+i AS (SELECT timestamp, sender, message, count(*) AS n FROM seed GROUP BY ALL),
+m AS (
+  SELECT coalesce(e.timestamp, i.timestamp) AS timestamp, coalesce(e.sender, i.sender) AS sender,
+         coalesce(e.message, i.message) AS message, greatest(coalesce(e.n, 0), coalesce(i.n, 0)) AS n
+  FROM e FULL JOIN i ON e.timestamp IS NOT DISTINCT FROM i.timestamp
+                    AND e.sender IS NOT DISTINCT FROM i.sender
+                    AND e.message IS NOT DISTINCT FROM i.message
+)
+SELECT timestamp, sender, message FROM m, range(n) t(k)
+"""
+)
+
+FULL_REFRESH_RUN_SQL = (
+    _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE
+    + r""",
+fc AS (
+  SELECT d.date AS date_key, s.sender, s.timestamp
+  FROM seed s LEFT JOIN landing_calendar d ON CAST(s.timestamp AS DATE) = d.date
+),
+g AS (
+  SELECT date_key, sender, min(timestamp) AS first_ts, max(timestamp) AS last_ts, count(*) AS n
+  FROM fc GROUP BY ALL
+)
+SELECT g.date_key AS date, d.day_name AS day, d.month_name AS month, d.year,
+       d.holiday IS NOT NULL AS is_holiday, d.holiday AS holiday_name, g.sender,
+       g.first_ts AS active_from, g.last_ts AS active_to, g.n AS total_messages,
+       rank() OVER (PARTITION BY g.date_key ORDER BY g.n DESC) AS rank
+FROM g LEFT JOIN landing_calendar d ON g.date_key = d.date
+"""
+)
+
+# The text reader drops a byte-order mark at the very start of a file.
+READ_EXPORT_LINES_SQL = r"""
+SELECT source, line_no,
+       CASE WHEN line_no = 1 THEN regexp_replace(line, '^\x{FEFF}', '') ELSE line END AS line
+FROM export_lines
+"""
+
+STORAGE_SQL = {
+    "write_chats_csv": "SELECT * FROM chat_messages",
+    "write_calendar_csv": "SELECT * FROM landing_calendar",
+    "seed_landing_tables": "SELECT * FROM chat_messages",
+    "read_export_lines": READ_EXPORT_LINES_SQL,
+    "materialize_table": FACT_CHAT_SQL,
+    "publish_view": REPORT_MEMBER_RANKINGS_SQL,
+    "incremental_fact_refresh": FACT_WORD_COUNT_SQL,
+    "build_warehouse": BUILD_WAREHOUSE_SQL,
+    "warehouse_test_suite": WAREHOUSE_TEST_SUITE_SQL,
+    "merge_overlapping_exports": MERGE_OVERLAPPING_EXPORTS_SQL,
+    "full_refresh_run": FULL_REFRESH_RUN_SQL,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -691,4 +801,5 @@ def reference_sql() -> dict[str, str]:
         "run_checks": RUN_CHECKS_SQL,
         **INGEST_SQL,
         **ANALYSIS_SQL,
+        **STORAGE_SQL,
     }

@@ -48,6 +48,10 @@ def store_table(
     task has finished, so a stopped run leaves either the earlier table or the
     complete new one, and rerunning gives the same table.
     """
+    if partition_by:
+        # Gather each partition's rows into few tasks (few files per partition);
+        # adaptive execution splits a partition that is too large.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -60,19 +64,22 @@ def store_table(
 def replace_partitions(df: DataFrame, name: str, location: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions of the stored table that ``df`` holds rows for.
 
-    ``df`` must carry the table's columns in its order; other partitions are
-    left untouched. Creates the table if it does not exist yet.
+    Other partitions are left untouched. Creates the table if it does not
+    exist yet. The write goes to the table's location with dynamic partition
+    overwrite, and the catalog entry is refreshed afterwards.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
         store_table(df, name, location, partition_by)
         return
     (
-        df.select(*spark.table(name).columns)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .insertInto(name)
+        .partitionBy(*partition_by)
+        .parquet(location)
     )
+    spark.catalog.refreshTable(name)
 
 
 def publish_view(spark: SparkSession, name: str, query_sql: str) -> DataFrame:
