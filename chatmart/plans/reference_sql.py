@@ -761,7 +761,26 @@ SELECT source, line_no,
 FROM export_lines
 """
 
+STREAM_MEMBER_DAILY_COUNTS_SQL = r"""
+SELECT CAST(timestamp AS DATE) AS date, sender, count(*) AS total_messages,
+       min(timestamp) AS active_from, max(timestamp) AS active_to
+FROM chat_messages GROUP BY ALL
+"""
+
+STREAM_TOPIC_MENTIONS_SQL = (
+    "WITH " + WORDS_CTE + "," + TOPICS_CTE
+    + " SELECT date, topic, count(*) AS mentions FROM words JOIN topics ON words.word = topics.topic"
+    + " GROUP BY ALL"
+)
+
+CALENDAR_LANDING_BUILD_SQL = (
+    "SELECT date, week_day, day_name, month, month_name, year, holiday FROM ("
+    + TAG_HOLIDAYS_SQL
+    + ")"
+)
+
 STORAGE_SQL = {
+    "calendar_landing_build": CALENDAR_LANDING_BUILD_SQL,
     "write_chats_csv": "SELECT * FROM chat_messages",
     "write_calendar_csv": "SELECT * FROM landing_calendar",
     "seed_landing_tables": "SELECT * FROM chat_messages",
@@ -773,6 +792,10 @@ STORAGE_SQL = {
     "warehouse_test_suite": WAREHOUSE_TEST_SUITE_SQL,
     "merge_overlapping_exports": MERGE_OVERLAPPING_EXPORTS_SQL,
     "full_refresh_run": FULL_REFRESH_RUN_SQL,
+    "stream_export_ingest": EXPORT_TO_CHAT_SEED_SQL,
+    "stream_member_daily_counts": STREAM_MEMBER_DAILY_COUNTS_SQL,
+    "stream_topic_mentions": STREAM_TOPIC_MENTIONS_SQL,
+    "stream_word_count_upsert": FACT_WORD_COUNT_SQL,
 }
 
 

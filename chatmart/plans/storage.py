@@ -179,3 +179,13 @@ def merge_overlapping_exports(spark: SparkSession, tables_dir: str, location: st
     merged = merge_chats(tables.chats(spark, tables_dir), parsed)
     store_table(merged, _table(LANDING_DB, "merged_chats"), location)
     return spark.read.parquet(location)
+
+
+def calendar_landing_build(
+    spark: SparkSession, tables_dir: str, location: str | None = None, start: str = "2020-01-01", end: str = "2026-12-31"
+) -> DataFrame:
+    """Generate the landing calendar for [start, end] with the caller's holidays; store and read it back."""
+    location = location or work_location(spark, "calendar_landing_build", "calendar")
+    calendar = dims.landing_calendar(spark, tables.public_holidays(spark, tables_dir), start, end)
+    store_table(calendar, _table(LANDING_DB, "calendar"), location)
+    return spark.read.parquet(location)
