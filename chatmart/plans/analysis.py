@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmart.operators import activity, approximate, topics
+from chatmart.operators import activity, approximate, clustering, graph, similarity, topics
 from chatmart.operators import dimensions as dims
 from chatmart.operators.facts import fact_chat as build_fact_chat
 from chatmart.operators.facts import tokenize_messages
 from chatmart.sources import tables
+from chatmart.sources.catalog import ensure_checkpoint_dir
 
 
 def _chats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +122,19 @@ def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.heavy_hitter_words(tokenize_messages(_chats(spark, tables_dir)))
+
+
+def near_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of distinct texts whose word sets overlap heavily (Jaccard >= 0.7)."""
+    return similarity.near_duplicate_messages(_chats(spark, tables_dir))
+
+
+def member_hour_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members clustered by hour-of-day activity profile with k-means."""
+    return clustering.member_hour_profile_clusters(_chats(spark, tables_dir))
+
+
+def reply_graph_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members scored by PageRank over who replies to whom."""
+    ensure_checkpoint_dir(spark)
+    return graph.reply_graph_influence(_chats(spark, tables_dir))
