@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from chatmart.functions.text import strip_unicode
 from chatmart.functions.time import epoch_seconds, iso_week_day, whole_minutes
@@ -16,11 +17,10 @@ from chatmart.operators.ordered import running_max
 from chatmart.operators.ranking import rank_desc
 from chatmart.operators.reports import working_day_classes
 
-_ONE = F.lit(1)
 
 
 def _count(name: str):
-    return F.count(_ONE).cast("long").alias(name)
+    return F.count(F.lit(1)).cast("long").alias(name)
 
 
 def daily_activity_summary(chats: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def out_of_calendar_summary(chats: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode canonical composition (NFC) of each text."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
@@ -182,7 +182,7 @@ def conversation_sessions(chats: DataFrame, gap_minutes: int = 30) -> DataFrame:
     mapped = running_max(
         flagged.select("timestamp", "_e", "_p"), [], "_e", start, "session_start", True, 86400
     ).select("timestamp", "session_start")
-    per_stamp = chats.groupBy("timestamp", "sender").agg(F.count(_ONE).alias("n"))
+    per_stamp = chats.groupBy("timestamp", "sender").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_stamp.join(mapped, "timestamp", "inner")
         .groupBy("session_start")
@@ -205,7 +205,7 @@ def member_active_streaks(chats: DataFrame) -> DataFrame:
     runs = (
         days.withColumn("_island", F.date_sub("day", F.row_number().over(w)))
         .groupBy("sender", "_island")
-        .agg(F.count(_ONE).cast("long").alias("len"), F.min("day").alias("start"))
+        .agg(F.count(F.lit(1)).cast("long").alias("len"), F.min("day").alias("start"))
     )
     wb = Window.partitionBy("sender").orderBy(F.desc("len"), F.asc("start"))
     wt = Window.partitionBy("sender")
@@ -259,7 +259,7 @@ def animal_type_alltime(fact_chat: DataFrame, dim_hour: DataFrame, dim_date: Dat
     counts = (
         working_day_classes(fact_chat, dim_hour, dim_date)
         .groupBy("sender", "animal_type")
-        .agg(F.count(_ONE).cast("long").alias("count"))
+        .agg(F.count(F.lit(1)).cast("long").alias("count"))
     )
     w = Window.partitionBy("sender").orderBy(F.desc("count"), F.asc("animal_type"))
     wt = Window.partitionBy("sender")

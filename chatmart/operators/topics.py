@@ -9,7 +9,6 @@ from chatmart.functions.text import clean_words
 from chatmart.functions.time import week_start
 from chatmart.operators.dimensions import DEFAULT_TOPICS
 
-_ONE = F.lit(1)
 
 
 def _topic_hits(tokens: DataFrame, topics: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def topic_trend_weekly(tokens: DataFrame, topics: DataFrame) -> DataFrame:
     """Mentions per (week starting Monday, topic) and the topic's rank that week."""
     counts = _topic_hits(tokens, topics).groupBy(
         week_start(F.col("date")).alias("week_start"), "topic"
-    ).agg(F.count(_ONE).cast("long").alias("mentions"))
+    ).agg(F.count(F.lit(1)).cast("long").alias("mentions"))
     w = Window.partitionBy("week_start").orderBy(F.desc("mentions"))
     return counts.withColumn("rank", F.rank().over(w).cast("long"))
 
@@ -32,7 +31,7 @@ def member_topic_affinity(tokens: DataFrame, topics: DataFrame) -> DataFrame:
     counts = (
         _topic_hits(tokens.filter(F.col("sender").isNotNull()), topics)
         .groupBy("sender", "topic")
-        .agg(F.count(_ONE).cast("long").alias("mentions"))
+        .agg(F.count(F.lit(1)).cast("long").alias("mentions"))
     )
     per_sender = Window.partitionBy("sender")
     w = Window.partitionBy("sender").orderBy(F.desc("mentions"))
@@ -50,7 +49,7 @@ def member_top_words(tokens: DataFrame, k: int = 10) -> DataFrame:
     counts = (
         tokens.filter(F.col("sender").isNotNull())
         .groupBy("sender", "word")
-        .agg(F.count(_ONE).cast("long").alias("n"))
+        .agg(F.count(F.lit(1)).cast("long").alias("n"))
     )
     w = Window.partitionBy("sender").orderBy(F.desc("n"), F.asc("word"))
     return (
@@ -62,10 +61,10 @@ def member_top_words(tokens: DataFrame, k: int = 10) -> DataFrame:
 
 def daily_keywords_tfidf(tokens: DataFrame, k: int = 5) -> DataFrame:
     """Per day: the k words with the highest tf * ln(D / df), ties by word."""
-    counts = tokens.groupBy("date", "word").agg(F.count(_ONE).alias("c"))
+    counts = tokens.groupBy("date", "word").agg(F.count(F.lit(1)).alias("c"))
     n_days = counts.select("date").distinct().count()
     totals = counts.groupBy("date").agg(F.sum("c").alias("total"))
-    doc_freq = counts.groupBy("word").agg(F.count(_ONE).alias("df"))
+    doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scored = counts.join(totals, "date").join(doc_freq, "word").withColumn(
         "score",
         (F.col("c") / F.col("total")) * F.log(F.lit(float(max(n_days, 1))) / F.col("df")),
@@ -99,6 +98,6 @@ def topic_cooccurrence(chats: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
     return (
         chats.select(F.explode(pairs).alias("p"))
         .groupBy("p.topic_a", "p.topic_b")
-        .agg(F.count(_ONE).cast("long").alias("n_messages"))
+        .agg(F.count(F.lit(1)).cast("long").alias("n_messages"))
     )
 
