@@ -50,6 +50,16 @@ def remove_punctuation(c: Column, mode: str = "first") -> Column:
     raise ValueError(f"unknown punctuation mode {mode!r}")
 
 
+def cleans_to_empty(token: Column) -> Column:
+    """True when a raw token is empty or only punctuation, i.e. cleaning leaves nothing.
+
+    Lower-casing never turns a letter into punctuation, so testing the raw
+    token is the same as testing the cleaned one, without running the
+    cleaning twice.
+    """
+    return token.rlike("\\A" + _PUNCT_CLASS + "*\\z")
+
+
 def clean_token(c: Column, punctuation: str = "first") -> Column:
     """Lower-case a raw token (Unicode full mapping) and remove punctuation."""
     return remove_punctuation(F.lower(c), punctuation)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.functions.text import clean_token, split_tokens
+from chatmart.functions.text import clean_token, cleans_to_empty, split_tokens
 
 
 def calendar_keys(dim_date: DataFrame) -> DataFrame:
@@ -33,6 +33,21 @@ def fact_chat(chats: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the input has fewer partitions.
+
+    Splitting and cleaning tokens is CPU-bound. A large table is read as
+    many splits and is left alone; a small file with few row groups would
+    otherwise run on a couple of tasks.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def tokenize_messages(chats: DataFrame, punctuation: str = "first") -> DataFrame:
     """One row per cleaned word occurrence: date (of the timestamp), sender, word.
 
@@ -40,14 +55,14 @@ def tokenize_messages(chats: DataFrame, punctuation: str = "first") -> DataFrame
     lower-cased and lose their first punctuation run (or all punctuation);
     tokens left empty are dropped. NULL messages give no rows.
     """
-    raw = chats.select(
+    raw = spread_for_cpu(chats.filter(F.col("message").isNotNull())).select(
         F.to_date("timestamp").alias("date"),
         "sender",
         F.explode(split_tokens(F.col("message"))).alias("token"),
     )
-    return raw.select(
+    return raw.filter(~cleans_to_empty(F.col("token"))).select(
         "date", "sender", clean_token(F.col("token"), punctuation).alias("word")
-    ).filter(F.col("word") != "")
+    )
 
 
 def word_counts(tokens: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatmart.functions.text import clean_words
+from chatmart.functions.text import clean_token, cleans_to_empty, split_tokens
 from chatmart.functions.time import week_start
-from chatmart.operators.dimensions import DEFAULT_TOPICS
+from chatmart.operators.dimensions import DEFAULT_TOPICS, default_topics
+from chatmart.operators.facts import spread_for_cpu
 
 
 
@@ -80,24 +81,36 @@ def daily_keywords_tfidf(tokens: DataFrame, k: int = 5) -> DataFrame:
 def topic_cooccurrence(chats: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
     """Pairs of topics mentioned in the same message, with the number of such messages.
 
-    Each message's distinct topics are found within the row (an array
-    intersection with the fixed topic list), and its pairs are generated
-    from that short sorted array, so no join or shuffle pairs messages.
+    Every row counts on its own, repeats included: each row gets a row id,
+    its tokens are matched against the broadcast topic list, and the pairs
+    of each row's distinct topics (at most a few dozen) are formed within
+    the row, so no join pairs rows with each other.
     """
-    listed = F.array(*[F.lit(t) for t in topics])
-    found = F.array_sort(F.array_intersect(clean_words(F.col("message")), listed))
+    candidates = spread_for_cpu(chats.filter(F.col("message").isNotNull()))
+    rows = candidates.select(F.monotonically_increasing_id().alias("_rid"), "message")
+    tokens = rows.select("_rid", F.explode(split_tokens(F.col("message"))).alias("token"))
+    words = tokens.filter(~cleans_to_empty(F.col("token"))).select(
+        "_rid", clean_token(F.col("token")).alias("word")
+    )
+    listed = F.broadcast(default_topics(candidates.sparkSession, topics))
+    hits = words.join(listed, words["word"] == listed["topic"], "inner").select("_rid", "topic").distinct()
+    found = (
+        hits.groupBy("_rid")
+        .agg(F.array_sort(F.collect_list("topic")).alias("found"))
+        .filter(F.size("found") >= 2)
+    )
+    arr = F.col("found")
     pairs = F.flatten(
         F.transform(
-            found,
+            arr,
             lambda a, i: F.transform(
-                F.slice(found, i + 2, F.greatest(F.size(found), F.lit(1))),
+                F.slice(arr, i + 2, F.size(arr)),
                 lambda b: F.struct(a.alias("topic_a"), b.alias("topic_b")),
             ),
         )
     )
     return (
-        chats.select(F.explode(pairs).alias("p"))
+        found.select(F.explode(pairs).alias("p"))
         .groupBy("p.topic_a", "p.topic_b")
         .agg(F.count(F.lit(1)).cast("long").alias("n_messages"))
     )
-
