@@ -138,9 +138,8 @@ def _source_status(assigned: DataFrame) -> DataFrame:
     )
 
 
-def audit_exports(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Per export: lines, messages, formats used, bad stamps, preamble lines and rejection."""
-    assigned = assign_lines(lines, formats, chunk_size)
+def audit_assigned(assigned: DataFrame, formats=DEFAULT_FORMATS) -> DataFrame:
+    """Per-export audit from lines already assigned to their headers."""
     is_header = F.col("format").isNotNull()
     ts = header_timestamp(F.col("line"), F.col("format"), formats)
     used = [F.max(F.when(F.col("format") == f.name, 1).otherwise(0)) for f in formats]
@@ -156,6 +155,11 @@ def audit_exports(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = D
     ).withColumn("rejected", F.col("n_messages") == 0)
 
 
+def audit_exports(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Per export: lines, messages, formats used, bad stamps, preamble lines and rejection."""
+    return audit_assigned(assign_lines(lines, formats, chunk_size), formats)
+
+
 def quarantine_assigned(assigned: DataFrame, formats) -> DataFrame:
     """Held-back lines with their reason, from lines already assigned to headers."""
     bad_headers = (
@@ -182,6 +186,16 @@ def quarantine_lines(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int
     return quarantine_assigned(assign_lines(lines, formats, chunk_size), formats)
 
 
+def chats_from_assigned(assigned: DataFrame, formats=DEFAULT_FORMATS, continuation: str = "append",
+                        chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Messages with a valid stamp from assigned lines; an empty message becomes NULL."""
+    messages = assemble_assigned(assigned, formats, continuation, chunk_size)
+    return messages.filter(F.col("timestamp").isNotNull()).select(
+        "source", "line_no", "timestamp", "sender",
+        F.when(F.col("message") != "", F.col("message")).alias("message"),
+    )
+
+
 def parse_chats(
     lines: DataFrame,
     formats=DEFAULT_FORMATS,
@@ -192,15 +206,15 @@ def parse_chats(
 
     messages: one row per header with a valid stamp, in exports with at least
     one header: source, line_no, timestamp, sender, message (empty becomes
-    NULL). Lines before an export's first header are dropped.
+    NULL). Lines before an export's first header are dropped. The three
+    results share one assignment of lines to headers.
     """
     assigned = assign_lines(lines, formats, chunk_size)
-    messages = assemble_assigned(assigned, formats, continuation, chunk_size)
-    chats = messages.filter(F.col("timestamp").isNotNull()).select(
-        "source", "line_no", "timestamp", "sender",
-        F.when(F.col("message") != "", F.col("message")).alias("message"),
+    return (
+        chats_from_assigned(assigned, formats, continuation, chunk_size),
+        quarantine_assigned(assigned, formats),
+        audit_assigned(assigned, formats),
     )
-    return chats, quarantine_assigned(assigned, formats), audit_exports(lines, formats, chunk_size)
 
 
 def export_problems(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
