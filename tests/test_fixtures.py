@@ -15,7 +15,7 @@ from chatmart.operators import facts, ingest, quality, reports
 
 D = dt.date
 T = dt.datetime
-NNBSP = " "
+NNBSP = "\u202f"
 
 EXPORT = [
     "text before any header",
