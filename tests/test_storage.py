@@ -82,7 +82,7 @@ def test_export_files_numbered_across_splits(spark, scratch_dir):
     os.makedirs(os.path.join(root, "batch"))
     big = [f"line {i} " + "x" * 50 for i in range(3000)]
     with open(os.path.join(root, "batch", "big.txt"), "w", encoding="utf-8") as fh:
-        fh.write("﻿" + "\n".join(big) + "\n\n")
+        fh.write("\ufeff" + "\n".join(big) + "\n\n")
     with open(os.path.join(root, "small.txt"), "w", encoding="utf-8") as fh:
         fh.write("a\r\nb c\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
