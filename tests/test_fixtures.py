@@ -199,7 +199,7 @@ def test_checks_on_text_and_decimals(spark):
     assert [(r.value, r.n_records) for r in quality.check_accepted_values(names, "v", dims.DAY_NAMES).collect()] == [("monday", 1)]
     nums = spark.createDataFrame([(x,) for x in (-1.0, 0.0, 0.5, 1.0, 1.5, None)], "v DOUBLE")
     assert sorted(r.v for r in quality.check_positive_integer(nums, "v").collect()) == [-1.0, 0.0, 0.5]
-    texts = spark.createDataFrame([(x,) for x in ("", " ", "\t", " ", "a", None)], "v STRING")
+    texts = spark.createDataFrame([(x,) for x in ("", " ", "\t", "\u00a0", "a", None)], "v STRING")
     assert sorted(r.v for r in quality.check_not_blank(texts, "v").collect()) == ["", "\t", " "]
 
 
