@@ -38,16 +38,28 @@ def approx_message_length_quantiles(chats: DataFrame, accuracy: int = 10000) ->
 
 
 def heavy_hitter_words(tokens: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Words whose share of all token rows is at least about ``support``.
+    """Words whose share of all token rows is at least ``support``, with their counts, in bounded memory.
 
-    Counts are combined per task before the shuffle, so each task ships one
-    row per distinct word it saw, and only words at or above the midpoint
-    between ``support - error`` and ``support`` are kept. The counts are
-    exact, which meets any error bound up to ``error``.
+    Candidates come from Spark's frequent-items sketch (the Karp et al.
+    counter algorithm), which keeps about 1/s counters per task and merges
+    them, and returns every word whose share exceeds s; s is set just below
+    ``support`` so no qualifying word is missed. Only those candidates (at
+    most about 1/s words, so the list is safe to broadcast) are then counted
+    exactly, and words at or above the midpoint between ``support - error``
+    and ``support`` are kept, which meets any error bound up to ``error``.
+    No step shuffles one row per distinct word.
     """
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+    sketch_support = support * 0.9
+    candidates = tokens.stat.freqItems(["word"], sketch_support).select(
+        F.explode(F.col("word_freqItems")).alias("word")
+    )
     total = tokens.count()
     threshold = (support - error / 2.0) * total
-    return counts.filter(F.col("est_count") >= F.lit(threshold)).select(
+    counted = (
+        tokens.join(F.broadcast(candidates), "word", "left_semi")
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("est_count"))
+    )
+    return counted.filter(F.col("est_count") >= F.lit(threshold)).select(
         "word", F.col("est_count").cast("long").alias("est_count")
     )

@@ -63,12 +63,14 @@ def member_top_words(tokens: DataFrame, k: int = 10) -> DataFrame:
 def daily_keywords_tfidf(tokens: DataFrame, k: int = 5) -> DataFrame:
     """Per day: the k words with the highest tf * ln(D / df), ties by word."""
     counts = tokens.groupBy("date", "word").agg(F.count(F.lit(1)).alias("c"))
-    n_days = counts.select("date").distinct().count()
-    totals = counts.groupBy("date").agg(F.sum("c").alias("total"))
+    # One row per day: the day count D comes from a window over this small table.
+    totals = counts.groupBy("date").agg(F.sum("c").alias("total")).withColumn(
+        "n_days", F.count(F.lit(1)).over(Window.partitionBy())
+    )
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scored = counts.join(totals, "date").join(doc_freq, "word").withColumn(
         "score",
-        (F.col("c") / F.col("total")) * F.log(F.lit(float(max(n_days, 1))) / F.col("df")),
+        (F.col("c") / F.col("total")) * F.log(F.col("n_days").cast("double") / F.col("df")),
     )
     w = Window.partitionBy("date").orderBy(F.desc("score"), F.asc("word"))
     return (
