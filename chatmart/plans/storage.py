@@ -9,7 +9,7 @@ from chatmart.operators import dimensions as dims
 from chatmart.operators import facts, quality, reports
 from chatmart.operators.ingest import parse_chats
 from chatmart.sources import csv_landing, tables
-from chatmart.sources.catalog import publish_view, store_table, work_location
+from chatmart.sources.catalog import ensure_checkpoint_dir, publish_view, store_table, work_location
 
 LANDING_DB = "landing"
 WAREHOUSE_DB = "warehouse"
@@ -189,3 +189,20 @@ def calendar_landing_build(
     calendar = dims.landing_calendar(spark, tables.public_holidays(spark, tables_dir), start, end)
     store_table(calendar, _table(LANDING_DB, "calendar"), location)
     return spark.read.parquet(location)
+
+
+def merge_into_stored_chats(spark: SparkSession, incoming: DataFrame, name: str, location: str) -> DataFrame:
+    """Merge ``incoming`` chat rows into the stored chats table at ``location`` in place.
+
+    The merged rows are checkpointed into the shared folder before the table
+    is replaced, because they are computed from the files being replaced.
+    Merging the same rows again leaves the table unchanged.
+    """
+    ensure_checkpoint_dir(spark)
+    if spark.catalog.tableExists(name):
+        existing = spark.table(name).select("timestamp", "sender", "message")
+    else:
+        existing = spark.createDataFrame([], incoming.select("timestamp", "sender", "message").schema)
+    merged = merge_chats(existing, incoming).checkpoint(eager=True)
+    store_table(merged, name, location)
+    return spark.read.parquet(location)

@@ -97,3 +97,19 @@ def test_export_files_numbered_across_splits(spark, scratch_dir):
     assert rows[("batch/big.txt", 3001)] == ""
     assert rows[("small.txt", 1)] == "a\r" and rows[("small.txt", 2)] == "b c"
     assert len(rows) == 3003
+
+
+def test_merge_into_stored_chats_is_idempotent(spark, scratch_dir):
+    from chatmart.plans.storage import merge_into_stored_chats
+
+    a = (T(2024, 1, 1, 8, 0), "Ann", "hi")
+    b = (T(2024, 1, 1, 8, 1), None, None)
+    c = (T(2024, 1, 1, 8, 2), "Ben", "yo")
+    location = os.path.join(scratch_dir, "chats")
+    first = spark.createDataFrame([a, a, b], schemas.CHATS)
+    batch = spark.createDataFrame([a, b, b, c], schemas.CHATS)
+    merge_into_stored_chats(spark, first, "landing.merge_test", location)
+    once = spark_rows(merge_into_stored_chats(spark, batch, "landing.merge_test", location))
+    twice = spark_rows(merge_into_stored_chats(spark, batch, "landing.merge_test", location))
+    assert once == twice
+    assert once == spark_rows(spark.createDataFrame([a, a, b, b, c], schemas.CHATS))
