@@ -43,12 +43,13 @@ def reply_edges(chats: DataFrame, window_minutes: int = 30) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20, checkpoint_every: int = 1) -> DataFrame:
     """Weighted PageRank over (src, dst, weight) edges: (node, score), scores summing to 1.
 
     Rank flows along edges in proportion to their weight; nodes without out
-    edges spread theirs evenly. Lineage is cut with a checkpoint every few
-    iterations, so the plan does not grow with the iteration count.
+    edges spread theirs evenly. The rank table (one row per member) is
+    checkpointed after each iteration, so neither the plan nor the work of
+    an iteration grows with the iteration count.
     """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
