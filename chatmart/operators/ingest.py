@@ -201,14 +201,18 @@ def parse_chats(
     formats=DEFAULT_FORMATS,
     continuation: str = "append",
     chunk_size: int = DEFAULT_CHUNK,
+    strict: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse exports into (messages, quarantine, audit).
 
     messages: one row per header with a valid stamp, in exports with at least
     one header: source, line_no, timestamp, sender, message (empty becomes
     NULL). Lines before an export's first header are dropped. The three
-    results share one assignment of lines to headers.
+    results share one assignment of lines to headers. With ``strict``, the
+    checks of ``parse_chats_strict`` run first and raise ``ExportError``.
     """
+    if strict:
+        check_exports(lines, formats, chunk_size)
     assigned = assign_lines(lines, formats, chunk_size)
     return (
         chats_from_assigned(assigned, formats, continuation, chunk_size),
@@ -236,14 +240,19 @@ def parse_chats_strict(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: in
     Raises ``ExportError`` naming offending sources when the input has no
     lines, an export has no header line, or a header stamp is impossible.
     """
+    check_exports(lines, formats, chunk_size)
+    chats, _, _ = parse_chats(lines, formats, "append", chunk_size)
+    return chats
+
+
+def check_exports(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> None:
+    """Raise ``ExportError`` naming offending exports unless every export parses whole."""
     if lines.isEmpty():
         raise ExportError("no export lines to parse")
     problems = export_problems(lines, formats, chunk_size).orderBy("source").limit(5).collect()
     if problems:
         listed = ", ".join(f"{r['source']} ({r['problem']})" for r in problems)
         raise ExportError(f"exports cannot be parsed: {listed}")
-    chats, _, _ = parse_chats(lines, formats, "append", chunk_size)
-    return chats
 
 
 def out_of_order_stamps(chats: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:

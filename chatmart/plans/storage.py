@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmart import schemas
 from chatmart.operators import dimensions as dims
 from chatmart.operators import facts, quality, reports
 from chatmart.operators.ingest import parse_chats
@@ -29,6 +30,12 @@ def write_calendar_csv(spark: SparkSession, tables_dir: str, path: str | None =
     return csv_landing.read_calendar_csv(spark, path)
 
 
+def load_landing(spark: SparkSession, path: str, schema, table: str, location: str) -> DataFrame:
+    """Load a landing CSV file with an explicit schema into a stored table, replacing it."""
+    frame = spark.read.schema(schema).options(**csv_landing.READ_OPTIONS).csv(path)
+    return store_table(frame, table, location)
+
+
 def seed_landing_tables(
     spark: SparkSession, chats_csv: str, calendar_csv: str, root: str, database: str = LANDING_DB
 ) -> DataFrame:
@@ -37,8 +44,8 @@ def seed_landing_tables(
     Both are read with explicit schemas and stored as Parquet tables under
     ``root``, replacing earlier content. Returns the stored chats.
     """
-    store_table(csv_landing.read_calendar_csv(spark, calendar_csv), f"{database}.calendar", f"{root}/calendar")
-    store_table(csv_landing.read_chats_csv(spark, chats_csv), f"{database}.chats", f"{root}/chats")
+    load_landing(spark, calendar_csv, schemas.CALENDAR, f"{database}.calendar", f"{root}/calendar")
+    load_landing(spark, chats_csv, schemas.CHATS, f"{database}.chats", f"{root}/chats")
     return spark.read.parquet(f"{root}/chats")
 
 

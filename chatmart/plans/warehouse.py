@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatmart.functions.time import ntz
 from chatmart.operators import dimensions as dims
@@ -71,10 +72,17 @@ def report_member_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_topic_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily topic ranking over the default topics."""
-    return reports.report_topic_rankings(
-        _fact_word_count(spark, tables_dir), dims.dim_topic(spark), _dim_date(spark, tables_dir)
-    )
+    """Daily topic ranking over the default topics.
+
+    Only word counts of topic words reach the ranking, so the tokens are
+    narrowed to the (broadcast) topic list before they are counted; the
+    result equals ranking the full word fact.
+    """
+    topics = dims.dim_topic(spark)
+    tokens = facts.tokenize_messages(tables.chats(spark, tables_dir))
+    topic_tokens = tokens.join(F.broadcast(topics.select(F.col("topic").alias("word"))), "word", "left_semi")
+    counts = facts.word_counts(topic_tokens, _dim_date(spark, tables_dir))
+    return reports.report_topic_rankings(counts, topics, _dim_date(spark, tables_dir))
 
 
 def report_animal_types(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-_READ_OPTIONS = {
+READ_OPTIONS = {
     **_CSV_OPTIONS,
     "multiLine": "true",
     "mode": "FAILFAST",
@@ -43,7 +43,7 @@ def write_chats_csv(chats: DataFrame, path: str) -> None:
 
 def read_chats_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a chats CSV folder with the chats schema."""
-    return spark.read.schema(schemas.CHATS).options(**_READ_OPTIONS).csv(path)
+    return spark.read.schema(schemas.CHATS).options(**READ_OPTIONS).csv(path)
 
 
 def write_calendar_csv(calendar: DataFrame, path: str) -> None:
@@ -53,4 +53,4 @@ def write_calendar_csv(calendar: DataFrame, path: str) -> None:
 
 def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a calendar CSV folder with the calendar schema."""
-    return spark.read.schema(schemas.CALENDAR).options(**_READ_OPTIONS).csv(path)
+    return spark.read.schema(schemas.CALENDAR).options(**READ_OPTIONS).csv(path)
