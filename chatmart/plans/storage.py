@@ -163,20 +163,49 @@ def full_refresh_run(spark: SparkSession, tables_dir: str, root: str | None = No
     return spark.sql("SELECT * FROM fr_warehouse.report_member_rankings")
 
 
+# Copies of one row generated by a single task at most.
+COPY_BLOCK = 1 << 20
+
+
+def expand_copies(df: DataFrame, count_col: str, block: int = COPY_BLOCK) -> DataFrame:
+    """Repeat each row ``count_col`` times, then drop ``count_col``.
+
+    Rows with at most ``block`` copies are expanded where they are. Rows
+    with more are first cut into blocks of at most ``block`` copies, the
+    blocks are spread over the tasks round-robin, and each block is then
+    expanded, so one very often repeated row is expanded by many tasks.
+    """
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col)
+    light = df.filter(n <= block).select(*cols, n.alias("_copies"))
+    heavy = df.filter(n > block).select(
+        *cols,
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(0).cast("long"), ((n - 1) / F.lit(block)).cast("long")),
+                lambda k: F.least(F.lit(block).cast("long"), n - k * F.lit(block)),
+            )
+        ).alias("_copies"),
+    )
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    blocks = light.unionByName(heavy.repartition(slots))
+    return blocks.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_k")).drop("_k")
+
+
 def merge_chats(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge two multisets of chat rows without doubling their overlap.
 
     Each distinct (timestamp, sender, message), NULL equal to NULL, occurs
     max(count in existing, count in incoming) times. Rows are counted per
     side with map-side combining, so a heavily repeated row travels as one
-    count, and copies are generated back from the count.
+    count, and its copies are generated back block by block.
     """
     cols = ["timestamp", "sender", "message"]
     tagged = existing.select(*cols, F.lit(1).alias("_e"), F.lit(0).alias("_i")).unionByName(
         incoming.select(*cols, F.lit(0).alias("_e"), F.lit(1).alias("_i"))
     )
-    counts = tagged.groupBy(*cols).agg(F.greatest(F.sum("_e"), F.sum("_i")).alias("_n"))
-    return counts.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_k")).drop("_k")
+    counts = tagged.groupBy(*cols).agg(F.greatest(F.sum("_e"), F.sum("_i")).cast("long").alias("_n"))
+    return expand_copies(counts, "_n")
 
 
 def merge_overlapping_exports(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:

@@ -113,3 +113,11 @@ def test_merge_into_stored_chats_is_idempotent(spark, scratch_dir):
     twice = spark_rows(merge_into_stored_chats(spark, batch, "landing.merge_test", location))
     assert once == twice
     assert once == spark_rows(spark.createDataFrame([a, a, b, b, c], schemas.CHATS))
+
+
+def test_expand_copies_in_blocks(spark):
+    from chatmart.plans.storage import expand_copies
+
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 3)], "k STRING, n LONG")
+    got = sorted(r.k for r in expand_copies(df, "n", block=2).collect())
+    assert got == ["a"] + ["b"] * 7 + ["c"] * 3
