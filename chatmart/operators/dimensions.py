@@ -107,18 +107,18 @@ def dim_date(calendar: DataFrame) -> DataFrame:
     )
 
 
-def hour_class(hour) -> F.Column:
-    """Part-of-day class of an hour 0..23."""
-    out = F.lit(DEFAULT_HOUR_CLASS)
-    for lo, hi, name in reversed(HOUR_CLASSES):
+def hour_class(hour, classes=HOUR_CLASSES, default: str = DEFAULT_HOUR_CLASS) -> F.Column:
+    """Part-of-day class of an hour 0..23: the first (lo, hi, name) range holding it, else ``default``."""
+    out = F.lit(default)
+    for lo, hi, name in reversed(classes):
         out = F.when(hour.between(lo, hi), F.lit(name)).otherwise(out)
     return out
 
 
-def dim_hour(spark: SparkSession) -> DataFrame:
+def dim_hour(spark: SparkSession, classes=HOUR_CLASSES, default: str = DEFAULT_HOUR_CLASS) -> DataFrame:
     """Hour dimension: 24 rows, hour_key 0..23 with its part-of-day class."""
     return spark.range(24).select(
-        F.col("id").alias("hour_key"), hour_class(F.col("id")).alias("animal_type")
+        F.col("id").alias("hour_key"), hour_class(F.col("id"), classes, default).alias("animal_type")
     )
 
 

@@ -68,11 +68,12 @@ def parse_timestamps(lines: DataFrame, formats=DEFAULT_FORMATS) -> DataFrame:
 def assign_lines(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Every line with ``header_line``: the line number of the header it belongs to.
 
-    Lines before an export's first header get NULL. Also adds ``format``.
+    Lines before an export's first header get NULL. Also adds ``format``
+    and ``chunk``, the block of line numbers each line was ordered in.
     """
     tagged = _tagged(lines, formats)
     header_no = F.when(F.col("format").isNotNull(), F.col("line_no"))
-    return running_max(tagged, ["source"], "line_no", header_no, "header_line", True, chunk_size)
+    return running_max(tagged, ["source"], "line_no", header_no, "header_line", True, chunk_size, "chunk")
 
 
 def _ordered_join(items):
@@ -86,10 +87,10 @@ def _tails(assigned: DataFrame, chunk_size: int) -> DataFrame:
         "source",
         "header_line",
         "line_no",
-        F.floor(F.col("line_no") / F.lit(chunk_size)).alias("chunk"),
+        "chunk",
         F.concat(F.lit(" "), strip_unicode(F.col("line"))).alias("piece"),
     )
-    per_chunk = cont.groupBy("source", "header_line", "chunk").agg(
+    per_chunk = cont.groupBy("source", "chunk", "header_line").agg(
         _ordered_join(F.collect_list(F.struct(F.col("line_no").alias("k"), F.col("piece").alias("text")))).alias("piece")
     )
     return per_chunk.groupBy("source", "header_line").agg(
