@@ -33,7 +33,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    """Create the database if needed, with its folder in the shared work folder."""
+    location = work_location(spark, "databases", f"{name}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
 
 def store_table(
