@@ -164,13 +164,15 @@ def sender_name_variants(chats: DataFrame) -> DataFrame:
 def conversation_sessions(chats: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split the message stream into sessions separated by more than ``gap_minutes`` of silence.
 
-    Works on distinct timestamps. The previous stamp is found within
+    Works on messages counted per (timestamp, sender), one aggregation of
+    the raw rows, and on their distinct timestamps. The previous stamp is found within
     gap-sized time buckets (or is the last stamp of the bucket before), so no
     window spans the whole stream; each stamp's session start is a chunked
     running maximum by day.
     """
     gap = gap_minutes * 60
-    stamps = chats.select("timestamp").distinct().withColumn("_e", epoch_seconds(F.col("timestamp")))
+    per_stamp = chats.groupBy("timestamp", "sender").agg(F.count(F.lit(1)).alias("n"))
+    stamps = per_stamp.select("timestamp").distinct().withColumn("_e", epoch_seconds(F.col("timestamp")))
     stamps = stamps.withColumn("_b", F.floor(F.col("_e") / F.lit(gap)))
     w = Window.partitionBy("_b").orderBy("_e")
     with_lag = stamps.withColumn("_prev", F.lag("_e").over(w))
@@ -182,7 +184,6 @@ def conversation_sessions(chats: DataFrame, gap_minutes: int = 30) -> DataFrame:
     mapped = running_max(
         flagged.select("timestamp", "_e", "_p"), [], "_e", start, "session_start", True, 86400
     ).select("timestamp", "session_start")
-    per_stamp = chats.groupBy("timestamp", "sender").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_stamp.join(mapped, "timestamp", "inner")
         .groupBy("session_start")
