@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.functions.text import clean_token, cleans_to_empty, split_tokens
+from chatmart.sources.catalog import task_slots
 
 
 def calendar_keys(dim_date: DataFrame) -> DataFrame:
@@ -42,8 +43,12 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    slots = task_slots(df.sparkSession)
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    if partitions >= slots:
         return df
     return df.repartition(slots)
 

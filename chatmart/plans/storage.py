@@ -10,7 +10,7 @@ from chatmart.operators import dimensions as dims
 from chatmart.operators import facts, quality, reports
 from chatmart.operators.ingest import parse_chats
 from chatmart.sources import csv_landing, tables
-from chatmart.sources.catalog import ensure_checkpoint_dir, publish_view, store_table, work_location
+from chatmart.sources.catalog import ensure_checkpoint_dir, publish_view, store_table, task_slots, work_location
 
 LANDING_DB = "landing"
 WAREHOUSE_DB = "warehouse"
@@ -187,8 +187,7 @@ def expand_copies(df: DataFrame, count_col: str, block: int = COPY_BLOCK) -> Dat
             )
         ).alias("_copies"),
     )
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    blocks = light.unionByName(heavy.repartition(slots))
+    blocks = light.unionByName(heavy.repartition(task_slots(df.sparkSession)))
     return blocks.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_k")).drop("_k")
 
 

@@ -26,6 +26,14 @@ def work_location(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "chatmart", *parts])
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Tasks the cluster runs at once (falls back to the shuffle partition count)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:  # sessions without a local SparkContext
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` writes into the shared work folder."""
     if spark.sparkContext.getCheckpointDir() is None:
