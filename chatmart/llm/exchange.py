@@ -27,8 +27,8 @@ def group_count(df: DataFrame) -> int:
     return GROUPS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_blocks(docs: DataFrame, groups: int) -> DataFrame:
-    """(block, doc_id, text) with block numbers that rise with doc_id; NULL ids come first.
+def in_blocks(docs: DataFrame, groups: int, *others: str) -> DataFrame:
+    """(block, doc_id, text, others) with block numbers that rise with doc_id; NULL ids come first.
 
     Bounds are quantiles of doc_id, so that clustered ids still give even blocks.
     """
@@ -41,7 +41,7 @@ def in_blocks(docs: DataFrame, groups: int) -> DataFrame:
         found = np.searchsorted(bounds, ids.fillna(np.iinfo(np.int64).min).astype("int64"), "right")
         return pd.Series(found.astype("int32"))
 
-    return docs.select(block("doc_id").alias("block"), "doc_id", "text").repartition("block")
+    return docs.select(block("doc_id").alias("block"), "doc_id", "text", *others).repartition("block")
 
 
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

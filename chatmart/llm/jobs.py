@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmart.llm.interpolation import score_texts
 from chatmart.llm.repeats import remove_repeats
 
 
@@ -12,7 +13,19 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of several folds, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words removed as repeats of earlier passages, and a digest of the rest."""
     kept = remove_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its probability under a model learned from six folds of seven."""
+    held_out = _in_fold(7, 2)
+    scores = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)
