@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Blocks and shards for each shuffle partition, so that partitions come out even.
-GROUPS_PER_PARTITION = 4
+GROUPS_PER_PARTITION = 2
 
 
 def group_count(df: DataFrame) -> int:
@@ -57,13 +57,17 @@ def unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarr
     return (np.concatenate(rows) if rows else np.empty(0, dtype)), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def question(block: int, keys: np.ndarray, values: dict[str, np.ndarray], shards: int) -> pa.Table:
-    """One row for each shard that owns some of the sorted distinct `keys`."""
-    owner = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-    cuts = np.flatnonzero(np.diff(owner, prepend=np.uint64(2**63))) if len(keys) else np.empty(0, np.int64)
-    bounds = np.append(cuts, len(keys))
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that owns each key; never falls as keys rise."""
+    return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+
+
+def question(block: int, owner: np.ndarray, values: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each shard in the sorted array `owner`, with its part of each of `values`."""
+    cuts = np.flatnonzero(np.diff(owner, prepend=np.uint64(2**63))) if len(owner) else np.empty(0, np.int64)
+    bounds = np.append(cuts, len(owner))
     columns = {"shard": pa.array(owner[cuts].astype(np.int32)), "block": pa.array(np.full(len(cuts), block, np.int32))}
-    return pa.table(columns | {name: packed(x, bounds) for name, x in ({"keys": keys} | values).items()})
+    return pa.table(columns | {name: packed(x, bounds) for name, x in values.items()})
 
 
 def answers(asked: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.llm.exchange import answers, group_count, in_blocks, question, unpacked
+from chatmart.llm.exchange import answers, group_count, in_blocks, question, shard_of, unpacked
 from chatmart.llm.words import mix, text_slices, word_hashes
 
 EM_STEPS = 60
@@ -160,7 +160,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         tokens, sizes = _tokens(rows["text"])
         keys, which = np.unique(_keys(tokens), return_inverse=True)
         counts = np.bincount(which, np.tile(np.repeat(rows["learn"].to_numpy(), sizes), 2), len(keys))
-        return question(key[0].as_py(), keys, {"counts": counts.astype(np.uint32)}, groups)
+        return question(key[0].as_py(), shard_of(keys, groups), {"keys": keys, "counts": counts.astype(np.uint32)})
 
     asked = blocks.groupBy("block").applyInArrow(ask, "shard int, block int, keys binary, counts binary")
     found = answers(asked, _total, "block int, shard int, tokens long, types long, counts binary").repartition("block")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmart.llm.interpolation import score_texts
+from chatmart.llm.ngram_join import similar_documents
 from chatmart.llm.repeats import remove_repeats
 
 
@@ -29,3 +30,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _in_fold(7, 2)
     scores = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its class of near copies, which share 85 % of their four-word shingles."""
+    return similar_documents(_table(spark, tables_dir, "documents"), n=4, percent=85)

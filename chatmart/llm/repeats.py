@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chatmart.llm.exchange import answers, group_count, in_blocks, question, unpacked
+from chatmart.llm.exchange import answers, group_count, in_blocks, question, shard_of, unpacked
 from chatmart.llm.words import ngram_hashes, text_slices, word_hashes
 
 WINDOW_WORDS = 20
@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         edges, _ = _edges(rows["text"], window)
-        return question(key[0].as_py(), np.unique(edges), {}, groups)
+        keys = np.unique(edges)
+        return question(key[0].as_py(), shard_of(keys, groups), {"keys": keys})
 
     def compact(texts: pa.Table, found: pa.Table) -> pa.Table:
         texts = texts.sort_by("doc_id")
