@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmart.llm.bpe import decode_ids, encode_texts
 from chatmart.llm.interpolation import score_texts
+from chatmart.llm.language import label_languages
 from chatmart.llm.ngram_join import similar_documents
 from chatmart.llm.repeats import remove_repeats
 
@@ -35,3 +39,23 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its class of near copies, which share 85 % of their four-word shingles."""
     return similar_documents(_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Per document: number and digest of its byte-level BPE tokens, and of what they decode to.
+
+    `ranks_path` defaults to the multilingual vocabulary in the folder TOKENIZER_DIR.
+    """
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks_path)
+    return decode_ids(coded, ranks_path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its predicted language, learned from four folds of five."""
+    held_out = _in_fold(5, 0)
+    labels = label_languages(_table(spark, tables_dir, "documents"), ~held_out)
+    return labels.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
