@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmart.llm.bpe import decode_ids, encode_texts
+from chatmart.llm.decontaminate import find_leaks
 from chatmart.llm.interpolation import score_texts
 from chatmart.llm.language import label_languages
 from chatmart.llm.ngram_join import similar_documents
@@ -59,3 +60,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _in_fold(5, 0)
     labels = label_languages(_table(spark, tables_dir, "documents"), ~held_out)
     return labels.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain items of the benchmark, with place and similarity."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
