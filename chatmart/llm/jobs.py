@@ -11,6 +11,7 @@ from chatmart.llm.bpe import decode_ids, encode_texts
 from chatmart.llm.decontaminate import find_leaks
 from chatmart.llm.interpolation import score_texts
 from chatmart.llm.language import label_languages
+from chatmart.llm.line_quality import judge_documents
 from chatmart.llm.ngram_join import similar_documents
 from chatmart.llm.repeats import remove_repeats
 
@@ -65,3 +66,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain items of the benchmark, with place and similarity."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: text statistics and whether it passes the quality rules."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return judge_documents(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_percent"
+    )
