@@ -11,9 +11,11 @@ from chatmart.llm.bpe import decode_ids, encode_texts
 from chatmart.llm.decontaminate import find_leaks
 from chatmart.llm.interpolation import score_texts
 from chatmart.llm.language import label_languages
+from chatmart.llm.licenses import scan_licenses
 from chatmart.llm.line_quality import judge_documents
 from chatmart.llm.ngram_join import similar_documents
 from chatmart.llm.repeats import remove_repeats
+from chatmart.llm.surrogates import replace_private_data
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +76,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_documents(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_percent"
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: license phrases and notices, their places and labels."""
+    return scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def private_data_surrogates(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data and secrets replaced.
+
+    `key` defaults to the environment variable SURROGATE_KEY, and to a fixed word without it.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return replace_private_data(docs, key or os.environ.get("SURROGATE_KEY", "surrogates"))
