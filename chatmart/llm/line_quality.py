@@ -27,6 +27,8 @@ MAX_REPEATED_PERCENT = 50
 LINE_TEXTS = 20
 LINE_SHARE = 0.001
 MAX_LOST_PERCENT = 50
+#: Columns that the text rules add; others of these names give way to them.
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = "#*$%&|<>"
 
 _SPACE = " \t\n\x0b\f\r"
@@ -45,27 +47,27 @@ def _without(text: Column, chars: str) -> Column:
 
 def with_text_rules(docs: DataFrame) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed."""
-    columns = docs.columns
+    columns = [c for c in docs.columns if c not in FIGURES]
     text = F.coalesce("text", F.lit(""))
     bare = F.btrim(text, F.lit(_SPACE))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(_SPACE)) != "")
     docs = docs.withColumns({
-        "words": F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, _SPACES)),
-        "full_lines": lines,
+        "_words": F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, _SPACES)),
+        "_lines": lines,
         "word_chars": F.length(_without(text, _SPACE)).cast("long"),
         "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
     })
-    word = F.col("words")
+    word = F.col("_words")
     windows = F.transform(
         F.when(F.size(word) >= 3, F.sequence(F.lit(0), F.size(word) - 3)).otherwise(F.array().cast("array<int>")),
         lambda i: F.struct(F.xxhash64(word[i], word[i + 1], word[i + 2]).alias("window"), i.alias("at")),
     )
     docs = docs.withColumns({
-        "n_words": F.size("words").cast("long"),
-        "n_dup_lines": (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"),
-        "windows": F.sort_array(windows),
-    }).drop("words", "full_lines")
-    sorted_ = F.col("windows")
+        "n_words": F.size("_words").cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "_windows": F.sort_array(windows),
+    }).drop("_words", "_lines")
+    sorted_ = F.col("_windows")
     # Equal windows are neighbours now; each one found twice covers its three words.
     twice = F.filter(sorted_, lambda x, i: (x["window"] == F.get(sorted_, i - 1)["window"]) | (x["window"] == F.get(sorted_, i + 1)["window"]))
     starts = F.sort_array(F.transform(twice, lambda x: x["at"]))
@@ -107,7 +109,7 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     (keys of lines to remove, or NULL), lost_percent and kept.
     """
     common = common_lines(docs, host).select(F.col("doc_id").alias("_doc_id"), F.col("content").alias("_text"), F.col("lines").alias("common_lines"), "lost_chars")
-    judged = docs.join(common, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text")), "left")
+    judged = docs.drop("common_lines", "lost_chars", "lost_percent", "base_failed", "kept").join(common, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text")), "left")
     lines = F.array_distinct(F.split("text", "\n", -1))
     lost = F.when(F.col("lost_chars").isNull(), 0.0).otherwise(100 * F.col("lost_chars") / F.length(F.concat_ws("", lines)))
     judged = with_text_rules(judged.withColumn("lost_percent", lost).drop("_doc_id", "_text", "lost_chars"))
