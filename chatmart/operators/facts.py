@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.functions.text import clean_token, cleans_to_empty, split_tokens
-from chatmart.sources.catalog import task_slots
 
 
 def calendar_keys(dim_date: DataFrame) -> DataFrame:
@@ -34,25 +33,6 @@ def fact_chat(chats: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's task slots when the input has fewer partitions.
-
-    Splitting and cleaning tokens is CPU-bound. A large table is read as
-    many splits and is left alone; a small file with few row groups would
-    otherwise run on a couple of tasks.
-    """
-    if df.isStreaming:
-        return df
-    slots = task_slots(df.sparkSession)
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as it is
-        return df
-    if partitions >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def tokenize_messages(chats: DataFrame, punctuation: str = "first") -> DataFrame:
     """One row per cleaned word occurrence: date (of the timestamp), sender, word.
 
@@ -60,7 +40,7 @@ def tokenize_messages(chats: DataFrame, punctuation: str = "first") -> DataFrame
     lower-cased and lose their first punctuation run (or all punctuation);
     tokens left empty are dropped. NULL messages give no rows.
     """
-    raw = spread_for_cpu(chats.filter(F.col("message").isNotNull())).select(
+    raw = chats.filter(F.col("message").isNotNull()).select(
         F.to_date("timestamp").alias("date"),
         "sender",
         F.explode(split_tokens(F.col("message"))).alias("token"),

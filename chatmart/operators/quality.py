@@ -108,15 +108,17 @@ RESULT_SCHEMA = StructType(
 )
 
 
-def run_checks(spark: SparkSession, tables: dict[str, DataFrame], rules) -> DataFrame:
+def run_checks(spark: SparkSession, tables: dict[str, DataFrame], rules=None) -> DataFrame:
     """Evaluate ``rules`` over ``tables``; one row per rule with its failure count.
 
+    Without ``rules``, the sixteen warehouse rules apply.
+
     For unique and accepted_values, failures count distinct offending values;
     for the other checks they count offending rows.
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
-    for rule in rules:
+    for rule in WAREHOUSE_RULES if rules is None else rules:
         by_table.setdefault(rule.table, []).append(rule)
 
     for table, table_rules in by_table.items():

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chatmart.functions.text import clean_token, cleans_to_empty, split_tokens
 from chatmart.functions.time import week_start
 from chatmart.operators.dimensions import DEFAULT_TOPICS, default_topics
-from chatmart.operators.facts import spread_for_cpu
 
 
 
@@ -88,7 +87,7 @@ def topic_cooccurrence(chats: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
     of each row's distinct topics (at most a few dozen) are formed within
     the row, so no join pairs rows with each other.
     """
-    candidates = spread_for_cpu(chats.filter(F.col("message").isNotNull()))
+    candidates = chats.filter(F.col("message").isNotNull())
     rows = candidates.select(F.monotonically_increasing_id().alias("_rid"), "message")
     tokens = rows.select("_rid", F.explode(split_tokens(F.col("message"))).alias("token"))
     words = tokens.filter(~cleans_to_empty(F.col("token"))).select(

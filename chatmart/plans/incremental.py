@@ -58,4 +58,4 @@ def first_load_then_refresh(
     initial = facts.fact_word_count(first_load, dim_date).select("sender", "word", "count", "date_key")
     store_table(initial, name, location, partition_by=["date_key"])
     refresh_word_fact(spark, first_load.unionByName(batch), batch, dim_date, name, location)
-    return spark.read.parquet(location).select("date_key", "sender", "word", "count")
+    return spark.table(name).select("date_key", "sender", "word", "count")

@@ -10,7 +10,7 @@ from chatmart.operators import dimensions as dims
 from chatmart.operators import facts, quality, reports
 from chatmart.operators.ingest import parse_chats
 from chatmart.sources import csv_landing, tables
-from chatmart.sources.catalog import ensure_checkpoint_dir, publish_view, store_table, task_slots, work_location
+from chatmart.sources.catalog import ensure_checkpoint_dir, publish_view, store_table, work_location
 
 LANDING_DB = "landing"
 WAREHOUSE_DB = "warehouse"
@@ -46,15 +46,15 @@ def seed_landing_tables(
     """
     load_landing(spark, calendar_csv, schemas.CALENDAR, f"{database}.calendar", f"{root}/calendar")
     load_landing(spark, chats_csv, schemas.CHATS, f"{database}.chats", f"{root}/chats")
-    return spark.read.parquet(f"{root}/chats")
+    return spark.table(f"{database}.chats")
 
 
 def materialize_fact_chat(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Store the message fact partitioned by date_key, replacing it in full; read it back."""
     location = location or work_location(spark, "materialize_table", "fact_chat")
     fact = facts.fact_chat(tables.chats(spark, tables_dir), dims.dim_date(tables.landing_calendar(spark, tables_dir)))
-    store_table(fact, f"{WAREHOUSE_DB}.fact_chat_by_day", location, partition_by=["date_key"])
-    return spark.read.parquet(location).select("date_key", "hour_key", "sender", "message", "timestamp")
+    stored = store_table(fact, f"{WAREHOUSE_DB}.fact_chat_by_day", location, partition_by=["date_key"])
+    return stored.select("date_key", "hour_key", "sender", "message", "timestamp")
 
 
 def _table(database: str, name: str) -> str:
@@ -120,8 +120,7 @@ def run_warehouse_checks(
         {k: built[k] for k in ("dim_date", "dim_hour", "fact_word_count")},
         quality.WAREHOUSE_RULES,
     )
-    store_table(results, _table(database, "check_results"), location)
-    return spark.read.parquet(location)
+    return store_table(results, _table(database, "check_results"), location)
 
 
 def warehouse_test_suite(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -163,32 +162,17 @@ def full_refresh_run(spark: SparkSession, tables_dir: str, root: str | None = No
     return spark.sql("SELECT * FROM fr_warehouse.report_member_rankings")
 
 
-# Copies of one row generated by a single task at most.
+#: Copies of a row are generated in blocks of this length, to bound the memory they take.
 COPY_BLOCK = 1 << 20
 
 
 def expand_copies(df: DataFrame, count_col: str, block: int = COPY_BLOCK) -> DataFrame:
-    """Repeat each row ``count_col`` times, then drop ``count_col``.
-
-    Rows with at most ``block`` copies are expanded where they are. Rows
-    with more are first cut into blocks of at most ``block`` copies, the
-    blocks are spread over the tasks round-robin, and each block is then
-    expanded, so one very often repeated row is expanded by many tasks.
-    """
+    """Repeat each row ``count_col`` times, then drop ``count_col``."""
     cols = [c for c in df.columns if c != count_col]
-    n = F.col(count_col)
-    light = df.filter(n <= block).select(*cols, n.alias("_copies"))
-    heavy = df.filter(n > block).select(
-        *cols,
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0).cast("long"), ((n - 1) / F.lit(block)).cast("long")),
-                lambda k: F.least(F.lit(block).cast("long"), n - k * F.lit(block)),
-            )
-        ).alias("_copies"),
-    )
-    blocks = light.unionByName(heavy.repartition(task_slots(df.sparkSession)))
-    return blocks.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_k")).drop("_k")
+    n = F.col(count_col).cast("long")
+    starts = df.select(*cols, n.alias("_n"), F.explode(F.sequence(F.lit(1).cast("long"), n, F.lit(block).cast("long"))).alias("_from"))
+    last = F.least(F.col("_n"), F.col("_from") + block - 1)
+    return starts.select(*cols, F.explode(F.sequence("_from", last)).alias("_k")).drop("_k")
 
 
 def merge_chats(existing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -212,8 +196,7 @@ def merge_overlapping_exports(spark: SparkSession, tables_dir: str, location: st
     location = location or work_location(spark, "merge_overlapping_exports", "chats")
     parsed, _, _ = parse_chats(tables.export_lines(spark, tables_dir))
     merged = merge_chats(tables.chats(spark, tables_dir), parsed)
-    store_table(merged, _table(LANDING_DB, "merged_chats"), location)
-    return spark.read.parquet(location)
+    return store_table(merged, _table(LANDING_DB, "merged_chats"), location)
 
 
 def calendar_landing_build(
@@ -222,8 +205,7 @@ def calendar_landing_build(
     """Generate the landing calendar for [start, end] with the caller's holidays; store and read it back."""
     location = location or work_location(spark, "calendar_landing_build", "calendar")
     calendar = dims.landing_calendar(spark, tables.public_holidays(spark, tables_dir), start, end)
-    store_table(calendar, _table(LANDING_DB, "calendar"), location)
-    return spark.read.parquet(location)
+    return store_table(calendar, _table(LANDING_DB, "generated_calendar"), location)
 
 
 def merge_into_stored_chats(spark: SparkSession, incoming: DataFrame, name: str, location: str) -> DataFrame:
@@ -239,5 +221,4 @@ def merge_into_stored_chats(spark: SparkSession, incoming: DataFrame, name: str,
     else:
         existing = spark.createDataFrame([], incoming.select("timestamp", "sender", "message").schema)
     merged = merge_chats(existing, incoming).checkpoint(eager=True)
-    store_table(merged, name, location)
-    return spark.read.parquet(location)
+    return store_table(merged, name, location)

@@ -9,6 +9,7 @@ from chatmart.functions.time import ntz
 from chatmart.operators import dimensions as dims
 from chatmart.operators import facts, quality, reports
 from chatmart.sources import tables
+from chatmart.sources.catalog import publish_view, store_table, work_location
 
 
 def _dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,19 +24,24 @@ def _fact_word_count(spark: SparkSession, tables_dir: str, punctuation: str = "f
     return facts.fact_word_count(tables.chats(spark, tables_dir), _dim_date(spark, tables_dir), punctuation)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Store a warehouse table, replacing it, and return it as stored."""
+    return store_table(df, f"warehouse.{name}", work_location(df.sparkSession, "warehouse", name))
+
+
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Date dimension from the landing calendar."""
-    return _dim_date(spark, tables_dir)
+    """Date dimension from the landing calendar, stored as `warehouse.dim_date`."""
+    return _stored(_dim_date(spark, tables_dir), "dim_date")
 
 
 def dim_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic dimension from the caller's keyword list."""
-    return dims.dim_topic(spark, tables.topic_keywords(spark, tables_dir))
+    """Topic table from the caller's keyword list, stored as `warehouse.dim_listed_topic`."""
+    return _stored(dims.dim_topic(spark, tables.topic_keywords(spark, tables_dir)), "dim_listed_topic")
 
 
 def fact_chat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message fact: every chat row with date and hour keys."""
-    return _fact_chat(spark, tables_dir)
+    """Message fact: every chat row with date and hour keys, stored as `warehouse.fact_chat`."""
+    return _stored(_fact_chat(spark, tables_dir), "fact_chat")
 
 
 def tokenize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +50,8 @@ def tokenize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts per calendar day, sender and word."""
-    return _fact_word_count(spark, tables_dir)
+    """Word counts per calendar day, sender and word, stored as `warehouse.fact_word_count`."""
+    return _stored(_fact_word_count(spark, tables_dir), "fact_word_count")
 
 
 def fact_word_count_all_punct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,11 +59,6 @@ def fact_word_count_all_punct(spark: SparkSession, tables_dir: str) -> DataFrame
     return _fact_word_count(spark, tables_dir, punctuation="all")
 
 
-def calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar days of the standard range, with the day of month."""
-    return dims.calendar_days(spark, dims.CALENDAR_START, "2026-12-31")
-
-
 def tag_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar days 2020-2026 tagged with the caller's holiday names."""
     days = dims.calendar_days(spark, dims.CALENDAR_START, "2026-12-31")
@@ -66,45 +67,68 @@ def tag_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def report_member_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily member ranking."""
-    return reports.report_member_rankings(_fact_chat(spark, tables_dir), _dim_date(spark, tables_dir))
+def _published(spark: SparkSession, name: str, view_sql: str, **sources: DataFrame) -> DataFrame:
+    """Store the tables that a report reads and publish the report as a view over them."""
+    names = {}
+    for source, df in sources.items():
+        names[source] = f"warehouse.{name}_{source}"
+        _stored(df, f"{name}_{source}")
+    return publish_view(spark, f"warehouse.{name}", view_sql.format(**names))
 
 
-def report_topic_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily topic ranking over the default topics.
+def _member_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_member_rankings(_fact_chat(spark, tables_dir), _dim_date(spark, tables_dir))
+
 
-    Only word counts of topic words reach the ranking, so the tokens are
-    narrowed to the (broadcast) topic list before they are counted; the
-    result equals ranking the full word fact.
-    """
+def _topic_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word fact's rows of default topics; tokens are narrowed to them before counting."""
     topics = dims.dim_topic(spark)
     tokens = facts.tokenize_messages(tables.chats(spark, tables_dir))
     topic_tokens = tokens.join(F.broadcast(topics.select(F.col("topic").alias("word"))), "word", "left_semi")
-    counts = facts.word_counts(topic_tokens, _dim_date(spark, tables_dir))
-    return reports.report_topic_rankings(counts, topics, _dim_date(spark, tables_dir))
+    return facts.word_counts(topic_tokens, _dim_date(spark, tables_dir))
+
+
+def _topic_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_topic_rankings(_topic_word_counts(spark, tables_dir), dims.dim_topic(spark), _dim_date(spark, tables_dir))
+
+
+def report_member_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily member ranking, published as the view `warehouse.report_member_rankings`."""
+    return _published(
+        spark, "report_member_rankings", reports.REPORT_MEMBER_RANKINGS_VIEW,
+        fact_chat=_fact_chat(spark, tables_dir), dim_date=_dim_date(spark, tables_dir),
+    )
+
+
+def report_topic_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily ranking of the default topics, published as `warehouse.report_topic_rankings`."""
+    return _published(
+        spark, "report_topic_rankings", reports.REPORT_TOPIC_RANKINGS_VIEW,
+        fact_word_count=_topic_word_counts(spark, tables_dir), dim_topic=dims.dim_topic(spark), dim_date=_dim_date(spark, tables_dir),
+    )
 
 
 def report_animal_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Busiest part-of-day class per working day and sender."""
-    return reports.report_animal_types(
-        _fact_chat(spark, tables_dir), dims.dim_hour(spark), _dim_date(spark, tables_dir)
+    """Busiest part of each working day per sender, published as `warehouse.report_animal_types`."""
+    return _published(
+        spark, "report_animal_types", reports.REPORT_ANIMAL_TYPES_VIEW,
+        fact_chat=_fact_chat(spark, tables_dir), dim_hour=dims.dim_hour(spark), dim_date=_dim_date(spark, tables_dir),
     )
 
 
 def daily_top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five topics per day, newest first, forty rows."""
-    return reports.daily_top_topics(report_topic_rankings(spark, tables_dir))
+    return reports.daily_top_topics(_topic_rankings(spark, tables_dir))
 
 
 def all_time_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions per topic over every calendar day."""
-    return reports.all_time_topics(report_topic_rankings(spark, tables_dir))
+    return reports.all_time_topics(_topic_rankings(spark, tables_dir))
 
 
 def daily_top_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Senders ranked first per day, oldest first, forty rows."""
-    return reports.daily_top_member(report_member_rankings(spark, tables_dir))
+    return reports.daily_top_member(_member_rankings(spark, tables_dir))
 
 
 # Parameters of the checks over the input tables.
@@ -156,21 +180,11 @@ def input_rules():
 
 
 def run_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Evaluate the six input rules; one summary row per rule."""
+    """Evaluate the six input rules and record the results as `warehouse.input_check_results`."""
     frames = {
         "public_holidays": tables.public_holidays(spark, tables_dir),
         "chat_messages": tables.chats(spark, tables_dir),
         "topic_keywords": tables.topic_keywords(spark, tables_dir),
         "fact_word_count": _fact_word_count(spark, tables_dir),
     }
-    return quality.run_checks(spark, frames, input_rules())
-
-
-def warehouse_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sixteen warehouse rules over freshly built dimensions and word fact (not stored)."""
-    frames = {
-        "dim_date": _dim_date(spark, tables_dir),
-        "dim_hour": dims.dim_hour(spark),
-        "fact_word_count": _fact_word_count(spark, tables_dir),
-    }
-    return quality.run_checks(spark, frames, quality.WAREHOUSE_RULES)
+    return _stored(quality.run_checks(spark, frames, input_rules()), "input_check_results")

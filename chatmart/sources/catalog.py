@@ -8,6 +8,8 @@ in a shared folder: by default under the folder the session names in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,14 +28,6 @@ def work_location(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "chatmart", *parts])
 
 
-def task_slots(spark: SparkSession) -> int:
-    """Tasks the cluster runs at once (falls back to the shuffle partition count)."""
-    try:
-        return int(spark.sparkContext.defaultParallelism)
-    except Exception:  # sessions without a local SparkContext
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` writes into the shared work folder."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -52,31 +46,39 @@ def store_table(
     location: str,
     partition_by: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Store ``df`` as the named Parquet table at ``location``, replacing it in full.
+    """Store ``df`` as the named Parquet table under ``location``, replacing it in full.
 
-    The write is a single Spark job whose output is committed only when every
-    task has finished, so a stopped run leaves either the earlier table or the
-    complete new one, and rerunning gives the same table.
+    Each call writes a folder of its own. Only when that is complete does the name
+    move to it, so a failed write leaves the earlier table as it was, and ``df``
+    may be computed from the table it replaces. Earlier folders are kept.
     """
-    if partition_by:
-        # Gather each partition's rows into few tasks (few files per partition);
-        # adaptive execution splits a partition that is too large.
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    spark = df.sparkSession
+    path = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     if "." in name:
-        ensure_database(df.sparkSession, name.split(".")[0])
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+        ensure_database(spark, name.split(".")[0])
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    staged = f"{name}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {staged} ({columns}) USING parquet {partitions} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {staged} RECOVER PARTITIONS")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    return spark.table(name)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the current files of a stored table."""
+    return spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first().data_type
 
 
 def replace_partitions(df: DataFrame, name: str, location: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions of the stored table that ``df`` holds rows for.
 
-    Other partitions are left untouched. Creates the table if it does not
-    exist yet. The write goes to the table's location with dynamic partition
-    overwrite, and the catalog entry is refreshed afterwards.
+    Other partitions are left untouched, and new ones are added to the catalog.
+    Creates the table under ``location`` if it does not exist yet.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
@@ -87,8 +89,9 @@ def replace_partitions(df: DataFrame, name: str, location: str, partition_by: li
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
-        .parquet(location)
+        .parquet(table_location(spark, name))
     )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
 
 

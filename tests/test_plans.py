@@ -21,8 +21,8 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [
-        warehouse.fact_chat,
-        warehouse.fact_word_count,
+        warehouse._fact_chat,
+        warehouse._fact_word_count,
         warehouse.report_member_rankings,
         warehouse.report_topic_rankings,
         warehouse.report_animal_types,

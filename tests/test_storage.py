@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatmart import schemas
 from chatmart.operators import dimensions as dims
-from chatmart.plans import incremental
+from chatmart.plans import incremental, warehouse
 from chatmart.sources import csv_landing
-from chatmart.sources.catalog import publish_view, store_table
+from chatmart.sources.catalog import publish_view, store_table, table_location
 from chatmart.sources.export_text import read_export_lines
-from tests.compare import spark_rows
+from tests.compare import data_dir, spark_rows
 
 T = dt.datetime
 
@@ -55,7 +56,8 @@ def test_refresh_rewrites_only_touched_partitions(spark, scratch_dir):
     batch = spark.createDataFrame([(T(2024, 1, 2, 10), "b", "y y"), (T(2030, 1, 1, 9), "c", "z")], schemas.CHATS)
     location = os.path.join(scratch_dir, "fwc")
     out = incremental.first_load_then_refresh(spark, first, batch, cal, location, "warehouse.test_fwc")
-    before = os.path.getmtime(os.path.join(location, "date_key=2024-01-01"))
+    kept = os.path.join(table_location(spark, "warehouse.test_fwc").removeprefix("file:"), "date_key=2024-01-01")
+    before = os.path.getmtime(kept)
     counts = {(r.date_key, r.sender, r.word): r["count"] for r in out.collect()}
     assert counts == {
         (dt.date(2024, 1, 1), "a", "x"): 1,
@@ -64,8 +66,16 @@ def test_refresh_rewrites_only_touched_partitions(spark, scratch_dir):
         (None, "c", "z"): 2,
     }
     incremental.refresh_word_fact(spark, first.unionByName(batch), batch, dims.dim_date(cal), "warehouse.test_fwc", location)
-    assert {(r.date_key, r.sender, r.word): r["count"] for r in spark.read.parquet(location).collect()} == counts
-    assert os.path.getmtime(os.path.join(location, "date_key=2024-01-01")) == before
+    assert {(r.date_key, r.sender, r.word): r["count"] for r in spark.table("warehouse.test_fwc").collect()} == counts
+    assert os.path.getmtime(kept) == before
+
+
+def test_failed_write_keeps_the_earlier_table(spark, scratch_dir):
+    location = os.path.join(scratch_dir, "safe")
+    store_table(spark.range(3), "warehouse.safe", location)
+    with pytest.raises(Exception, match="made to fail"):
+        store_table(spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), "warehouse.safe", location)
+    assert spark.table("warehouse.safe").count() == 3
 
 
 def test_view_reads_replaced_table(spark, scratch_dir):
@@ -121,3 +131,12 @@ def test_expand_copies_in_blocks(spark):
     df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 3)], "k STRING, n LONG")
     got = sorted(r.k for r in expand_copies(df, "n", block=2).collect())
     assert got == ["a"] + ["b"] * 7 + ["c"] * 3
+
+
+def test_warehouse_jobs_leave_named_tables_and_views(spark):
+    folder = data_dir("sf0.001")
+    for name in ("dim_date", "fact_chat", "fact_word_count", "report_member_rankings", "report_topic_rankings", "report_animal_types"):
+        for _ in range(2):
+            rows = getattr(warehouse, name)(spark, folder).count()
+        assert spark.table(f"warehouse.{name}").count() == rows > 0
+    assert warehouse.run_checks(spark, folder).count() == spark.table("warehouse.input_check_results").count() == 6
