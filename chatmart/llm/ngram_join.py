@@ -5,11 +5,14 @@ Jaccard similarity if they share an n-gram among their first few, the prefix. Th
 
 1. Count in how many documents each n-gram occurs (see `exchange`). N-grams of one document
    come first in the order and match nothing, so most documents are settled here.
-2. Collapse equal sets into one, and sets with the same size and prefix into one group.
+2. Collapse equal sets into one, and sets with the same size, prefix and signature into one
+   group. A signature has the parity of a set's n-grams in each of `SIGNATURE_BITS` cells.
 3. Tie each group to the most central group it shares a prefix n-gram with, then expand to
    members and verify. That joins large families along a star instead of pair by pair.
-4. Pair the groups that share a prefix n-gram, have fitting sizes and are not yet in one
-   class, expand them to members and verify these pairs as well.
+4. Pair the groups that share a prefix n-gram, have fitting sizes and signatures and are not
+   yet in one class, expand them to members and verify these pairs as well. Each bit that
+   differs between two signatures stands for an n-gram that only one of the sets has, so
+   this filter loses no link.
 
 The result is exact up to 64-bit hashes. Defined results: texts without words, and NULL
 texts, have an empty set and are alone; a text shorter than an n-gram has its whole word
@@ -19,6 +22,9 @@ without rows gives none.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -32,6 +38,7 @@ from chatmart.llm.words import ngram_hashes, text_slices, word_hashes
 
 NGRAM_WORDS = 5
 SIMILARITY_PERCENT = 80
+SIGNATURE_BITS = 512
 
 
 def ngram_sets(texts: pa.ChunkedArray, n: int) -> list[np.ndarray]:
@@ -59,8 +66,8 @@ def _levels(rows: pa.Table) -> pa.Table:
 def ordered_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Each document's set in global order, or NULL where it can match no other.
 
-    Columns: doc_id, size, alone (n-grams of no other document), grams (packed hashes) and
-    prefix (those n-grams that a partner may share among its first ones).
+    Columns: doc_id, size, alone (n-grams of no other document), grams (packed hashes),
+    prefix (those n-grams that a partner may share among its first ones) and signature.
     """
     groups = group_count(docs)
     blocks = in_blocks(docs, groups)
@@ -89,20 +96,23 @@ def ordered_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             alone = int(np.count_nonzero(own == 1))
             reach = len(grams) - (percent * len(grams) + 99) // 100 + 1
             if alone >= reach or not len(grams):
-                out.append((len(grams), alone, None, None))
+                out.append((len(grams), alone, None, None, None))
             else:
                 grams = grams[np.argsort(own, kind="stable")]
-                out.append((len(grams), alone, grams.tobytes(), grams[alone:reach].view(np.int64).tolist()))
-        size, alone, grams, prefix = zip(*out, strict=True) if out else ((), (), (), ())
+                odd = np.bincount((grams % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
+                signature = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+                out.append((len(grams), alone, grams.tobytes(), grams[alone:reach].view(np.int64).tolist(), signature))
+        size, alone, grams, prefix, signature = zip(*out, strict=True) if out else ((), (), (), (), ())
         return pa.table({
             "doc_id": rows["doc_id"], "size": pa.array(size, pa.int64()), "alone": pa.array(alone, pa.int64()),
             "grams": pa.array(grams, pa.binary()), "prefix": pa.array(prefix, pa.list_(pa.int64())),
+            "signature": pa.array(signature, pa.list_(pa.int64())),
         })
 
     asked = blocks.groupBy("block").applyInArrow(ask, "shard int, block int, keys binary, counts binary")
     found = answers(asked, _levels, "block int, shard int, levels binary")
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        rank, "doc_id long, size long, alone long, grams binary, prefix array<long>"
+        rank, "doc_id long, size long, alone long, grams binary, prefix array<long>, signature array<long>"
     )
 
 
@@ -121,6 +131,13 @@ def _fitting(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b))
 
 
+def _near(a: str, b: str, size_a: str, size_b: str, percent: int) -> Column:
+    """Whether two signatures leave room for the wanted similarity."""
+    cells = range(SIGNATURE_BITS // 64)
+    apart = reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in cells))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(size_a) + F.col(size_b))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) of documents that are similar enough."""
     for end in ("a", "b"):
@@ -144,10 +161,10 @@ def similar_documents(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = SIMI
     sets = saved(sets.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
     # Groups are named after their smallest member.
-    key = F.xxhash64("size", "prefix").alias("key")
-    members = sets.select("doc_id", "size", "alone", key, "prefix")
+    key = F.xxhash64("size", "prefix", "signature").alias("key")
+    members = sets.select("doc_id", "size", "alone", key, "prefix", "signature")
     by_key = members.groupBy("key", "size").agg(F.min("doc_id").alias("group"), F.min("alone").alias("alone"))
-    members = saved(members.join(by_key.select("key", "group"), "key").select("doc_id", "group", "size", "alone", "prefix"))
+    members = saved(members.join(by_key.select("key", "group"), "key").select("doc_id", "group", "size", "alone", "prefix", "signature"))
     grams = saved(members.where("doc_id = group").select("group", "size", "alone", F.explode("prefix").alias("gram")))
 
     centre = F.struct((F.col("alone") / F.col("size")).alias("rank"), F.col("group"))
@@ -158,15 +175,16 @@ def similar_documents(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = SIMI
 
     classes = connected_components(links)
     place = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    place = saved(place.select("doc_id", "group", "size", F.coalesce("component", "doc_id").alias("class")))
-    spread = place.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    place = saved(place.select("doc_id", "group", "size", "signature", F.coalesce("component", "doc_id").alias("class")))
+    spread = place.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("signature").alias("signature"))
     # Only n-grams that still connect different classes can bring new links.
-    open_grams = grams.join(spread, "group").select("gram", "group", "size", "low", "high")
+    open_grams = grams.join(spread, "group").select("gram", "group", "size", "low", "high", "signature")
     several = open_grams.groupBy("gram").agg(F.min("low").alias("lowest"), F.max("high").alias("highest")).where("lowest < highest")
     open_grams = saved(open_grams.join(several.select("gram"), "gram"))
-    other = open_grams.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("group", "size", "low", "high")))
+    other = open_grams.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("group", "size", "low", "high", "signature")))
     apart = (F.least("low", "other_low") < F.greatest("high", "other_high")) & (F.col("group") <= F.col("other_group"))
-    pairs = open_grams.join(other, "gram").where(apart & _fitting("size", "other_size", percent)).select("group", "other_group").distinct()
+    fitting = _fitting("size", "other_size", percent) & _near("signature", "other_signature", "size", "other_size", percent)
+    pairs = open_grams.join(other, "gram").where(apart & fitting).select("group", "other_group").distinct()
     inside = place.select("group", F.col("doc_id").alias("a"), F.col("class").alias("class_a"))
     outside = place.select(F.col("group").alias("other_group"), F.col("doc_id").alias("b"), F.col("class").alias("class_b"))
     rest = pairs.join(inside, "group").join(outside, "other_group").where("class_a <> class_b").select("a", "b")
