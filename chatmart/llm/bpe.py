@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
-import os
 import struct
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
 #: States and encoded pieces that a worker keeps before it starts afresh.
-MAX_STATES = 200_000
+MAX_STATES = 250_000
 MAX_PIECES = 400_000
 
 
@@ -137,12 +136,13 @@ class Transducer:
         if path is None:
             raise ValueError("the ranks are not those of a byte-level BPE vocabulary")
         still_open.append((0, path))
-        sure, last = (), state.last
-        if still_open[0][1]:
-            sure = tuple(os.path.commonprefix([before for _, before in still_open]))
-            if sure:
-                last = sure[-1]
-                still_open = [(node, before[len(sure) :]) for node, before in still_open]
+        sure, last = still_open[0][1], state.last
+        for _, before in still_open:
+            while sure and before[: len(sure)] != sure:
+                sure = sure[:-1]
+        if sure:
+            last = sure[-1]
+            still_open = [(node, before[len(sure) :]) for node, before in still_open]
         key = tuple(still_open), last
         following = self.states.get(key)
         if following is None:
