@@ -93,8 +93,7 @@ def monthly_member_rankings(chats: DataFrame) -> DataFrame:
     counts = chats.groupBy(
         F.year("timestamp").alias("year"), F.month("timestamp").alias("month"), "sender"
     ).agg(_count("total_messages"))
-    w = Window.partitionBy("year", "month").orderBy(F.desc("total_messages"))
-    return counts.withColumn("rank", F.rank().over(w).cast("long"))
+    return rank_desc(counts, "total_messages", by=("year", "month"))
 
 
 def new_members_monthly(chats: DataFrame) -> DataFrame:

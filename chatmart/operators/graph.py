@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from chatmart.functions.time import epoch_seconds
 
 
-def reply_edges(chats: DataFrame, window_minutes: int = 30) -> DataFrame:
-    """Weighted reply edges (src replies to dst): weight = src's messages that reply to dst.
+def _answered_stamps(msgs: DataFrame, window_minutes: int) -> DataFrame:
+    """(timestamp, prev_ts): the latest earlier distinct stamp, where it is close enough.
 
-    A message replies to the senders of the latest earlier distinct stamp,
-    if that stamp is at most ``window_minutes`` before it and the sender is
-    someone else. The previous stamp is found within gap-sized time buckets
-    (or is the last stamp of the bucket before), so no window spans the whole
-    stream.
+    The previous stamp is found within gap-sized time buckets (or is the last
+    stamp of the bucket before), so no window spans the whole stream.
     """
     gap = window_minutes * 60
-    msgs = chats.filter(F.col("sender").isNotNull())
     stamps = msgs.select("timestamp").distinct().withColumn("_e", epoch_seconds(F.col("timestamp")))
     stamps = stamps.withColumn("_b", F.floor(F.col("_e") / F.lit(gap)))
     w = Window.partitionBy("_b").orderBy("_e")
@@ -26,14 +22,30 @@ def reply_edges(chats: DataFrame, window_minutes: int = 30) -> DataFrame:
     bucket_last = stamps.groupBy((F.col("_b") + 1).alias("_b")).agg(
         F.max(F.struct("_e", "timestamp")).alias("_last")
     )
-    prev = lagged.join(bucket_last, "_b", "left").select(
+    found = lagged.join(bucket_last, "_b", "left").select(
         "timestamp",
         F.coalesce("_pe", F.col("_last._e")).alias("_pe"),
         F.coalesce("_pt", F.col("_last.timestamp")).alias("prev_ts"),
         "_e",
     ).filter(F.col("prev_ts").isNotNull() & (F.col("_e") - F.col("_pe") <= gap))
-    senders_at = msgs.groupBy("timestamp", "sender").agg(F.count(F.lit(1)).alias("n"))
-    replies = senders_at.join(prev.select("timestamp", "prev_ts"), "timestamp")
+    return found.select("timestamp", "prev_ts")
+
+
+def _senders_at(msgs: DataFrame) -> DataFrame:
+    return msgs.groupBy("timestamp", "sender").agg(F.count(F.lit(1)).alias("n"))
+
+
+def reply_edges(chats: DataFrame, window_minutes: int = 30) -> DataFrame:
+    """Weighted reply edges (src replies to dst): weight = src's messages that reply to dst.
+
+    A message replies to the senders of the latest earlier distinct stamp,
+    if that stamp is at most ``window_minutes`` before it and the sender is
+    someone else. This lists every pair of members who met, for groups of few
+    members; ``reply_graph_influence`` does without that list.
+    """
+    msgs = chats.filter(F.col("sender").isNotNull())
+    senders_at = _senders_at(msgs)
+    replies = senders_at.join(_answered_stamps(msgs, window_minutes), "timestamp")
     targets = senders_at.select(F.col("timestamp").alias("prev_ts"), F.col("sender").alias("dst"))
     return (
         replies.join(targets, "prev_ts")
@@ -79,21 +91,45 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20, chec
     return ranks
 
 
-def reply_graph_influence(chats: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Members scored by PageRank over the reply graph, with reply counts in and out."""
-    edges = reply_edges(chats).checkpoint(eager=True)
-    scores = pagerank(edges, damping, iterations)
-    ins = edges.groupBy(F.col("dst").alias("sender")).agg(F.sum("weight").cast("long").alias("replies_received"))
-    outs = edges.groupBy(F.col("src").alias("sender")).agg(F.sum("weight").cast("long").alias("replies_sent"))
-    return (
-        scores.withColumnRenamed("node", "sender")
-        .withColumnRenamed("score", "influence")
-        .join(ins, "sender", "left")
-        .join(outs, "sender", "left")
-        .select(
-            "sender",
-            "influence",
-            F.coalesce("replies_received", F.lit(0)).cast("long").alias("replies_received"),
-            F.coalesce("replies_sent", F.lit(0)).cast("long").alias("replies_sent"),
-        )
-    )
+def reply_graph_influence(
+    chats: DataFrame, damping: float = 0.85, iterations: int = 20, window_minutes: int = 30
+) -> DataFrame:
+    """Members scored by PageRank over the reply graph, with reply counts in and out.
+
+    Replies are those of ``reply_edges``, but pairs of members are never listed.
+    Rank flows from senders to the stamps they wrote at, and from each stamp to
+    the senders of the stamp before, less what a sender would pass to themselves.
+    So the work grows with the messages, however many members write at once.
+    """
+    msgs = chats.filter(F.col("sender").isNotNull())
+    at = _senders_at(msgs).checkpoint(eager=True)
+    before = _answered_stamps(msgs, window_minutes).checkpoint(eager=True)
+    heard = before.join(at.select(F.col("timestamp").alias("prev_ts"), "sender"), "prev_ts").select("timestamp", "sender")
+    heard = heard.checkpoint(eager=True)
+    own = heard.join(at, ["timestamp", "sender"]).groupBy("sender").agg(F.sum("n").alias("own"))
+    audience = heard.groupBy("timestamp").agg(F.count(F.lit(1)).alias("audience"))
+    spoken = at.join(audience, "timestamp").select("timestamp", "sender", "n", "audience").checkpoint(eager=True)
+    volume = spoken.groupBy("timestamp").agg(F.sum("n").alias("volume"))
+    sent = spoken.groupBy("sender").agg(F.sum(F.col("n") * F.col("audience")).alias("sent"))
+    received = heard.join(volume, "timestamp").groupBy("sender").agg(F.sum("volume").alias("received"))
+    self_replies = F.coalesce("own", F.lit(0))
+    members = sent.join(received, "sender", "full").join(own, "sender", "left").select(
+        "sender",
+        self_replies.alias("own"),
+        (F.coalesce("sent", F.lit(0)) - self_replies).alias("replies_sent"),
+        (F.coalesce("received", F.lit(0)) - self_replies).alias("replies_received"),
+    ).where("replies_sent > 0 OR replies_received > 0").checkpoint(eager=True)
+    n = members.count()
+    share = F.when(F.col("replies_sent") > 0, F.col("influence") / F.col("replies_sent")).otherwise(0.0)
+    ranks = members.withColumn("influence", F.lit(1.0 / max(n, 1)))
+    for _ in range(iterations if n else 0):
+        shares = ranks.select("sender", share.alias("share"))
+        passed = spoken.join(shares, "sender").groupBy("timestamp").agg(F.sum(F.col("n") * F.col("share")).alias("passed"))
+        flow = heard.join(passed, "timestamp").groupBy("sender").agg(F.sum("passed").alias("flow"))
+        # Members who never reply spread their rank evenly.
+        idle = ranks.where("replies_sent = 0").agg(F.sum("influence")).first()[0] or 0.0
+        gained = F.greatest(F.coalesce("flow", F.lit(0.0)) - F.col("own") * share, F.lit(0.0))
+        ranks = ranks.join(flow, "sender", "left").select(
+            *members.columns, (F.lit((1.0 - damping + damping * idle) / n) + damping * gained).alias("influence")
+        ).checkpoint(eager=True)
+    return ranks.select("sender", "influence", "replies_received", "replies_sent")

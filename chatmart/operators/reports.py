@@ -2,24 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.operators.dimensions import WEEKEND
 
 
-def _day_attributes(dim_date: DataFrame) -> DataFrame:
-    # One row per calendar day: bounded by the calendar span, safe to broadcast.
-    return F.broadcast(
-        dim_date.select(
-            "date_key",
-            F.col("day_name").alias("day"),
-            F.col("month_name").alias("month"),
-            "year",
-            F.col("holiday").alias("holiday_name"),
-            "day_name",
-        )
-    )
+# The reports are Spark SQL over named tables: views read the tables' current
+# content, and the functions below run the same text over DataFrames. The
+# calendar has one row per day, so it is safe to broadcast.
+
+# A day's ranks come from how many senders reached each number of messages,
+# so no task has to order all senders of a day.
+REPORT_MEMBER_RANKINGS = """
+WITH activity AS (
+  SELECT date_key, sender, min(timestamp) AS active_from, max(timestamp) AS active_to,
+         count(1) AS total_messages
+  FROM {fact_chat} GROUP BY date_key, sender
+), totals AS (
+  SELECT date_key, total_messages, count(1) AS senders FROM activity GROUP BY date_key, total_messages
+), ranks AS (
+  SELECT date_key, total_messages,
+         1 + coalesce(sum(senders) OVER (PARTITION BY date_key ORDER BY total_messages DESC
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rank
+  FROM totals
+)
+SELECT /*+ BROADCAST(d) */ a.date_key AS date, d.day_name AS day, d.month_name AS month, d.year,
+       d.holiday IS NOT NULL AS is_holiday, d.holiday AS holiday_name, a.sender,
+       a.active_from, a.active_to, a.total_messages, CAST(r.rank AS BIGINT) AS rank
+FROM activity a
+JOIN ranks r ON a.date_key <=> r.date_key AND a.total_messages = r.total_messages
+LEFT JOIN {dim_date} d ON a.date_key = d.date_key
+"""
+
+# A day has at most one row per topic, so a window ranks it.
+REPORT_TOPIC_RANKINGS = """
+SELECT /*+ BROADCAST(d) */ m.date_key AS date, d.day_name AS day, d.month_name AS month, d.year, m.topic,
+       m.total_mentions,
+       CAST(rank() OVER (PARTITION BY m.date_key ORDER BY m.total_mentions DESC) AS BIGINT) AS rank
+FROM (SELECT /*+ BROADCAST(t) */ w.date_key, t.topic, CAST(sum(w.count) AS BIGINT) AS total_mentions
+      FROM {fact_word_count} w JOIN {dim_topic} t ON w.word = t.topic
+      WHERE w.date_key IS NOT NULL
+      GROUP BY w.date_key, t.topic) m
+JOIN {dim_date} d ON m.date_key = d.date_key
+"""
+
+# The smallest (-messages, class) of a day and sender is the class with most
+# messages, ties going to the first name.
+REPORT_ANIMAL_TYPES = """
+WITH by_hour AS (
+  SELECT date_key, hour_key, sender, count(1) AS messages FROM {fact_chat} GROUP BY date_key, hour_key, sender
+), by_class AS (
+  SELECT /*+ BROADCAST(d), BROADCAST(h) */ c.date_key, c.sender, h.animal_type, sum(c.messages) AS messages
+  FROM by_hour c
+  JOIN {dim_date} d ON c.date_key = d.date_key AND d.holiday IS NULL AND d.day_name NOT IN ('Saturday', 'Sunday')
+  LEFT JOIN {dim_hour} h ON c.hour_key = h.hour_key
+  GROUP BY c.date_key, c.sender, h.animal_type
+), favourite AS (
+  SELECT date_key, sender, min(named_struct('less', -messages, 'animal_type', animal_type)) AS best
+  FROM by_class GROUP BY date_key, sender
+)
+SELECT date_key AS date, best.animal_type, sender, -best.less AS count, CAST(1 AS BIGINT) AS rank
+FROM favourite ORDER BY date DESC
+"""
 
 
 def report_member_rankings(fact_chat: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -27,56 +72,14 @@ def report_member_rankings(fact_chat: DataFrame, dim_date: DataFrame) -> DataFra
 
     Messages outside the calendar form one NULL day. Rank is 1 + the number of
     senders that day with more messages (ties share a rank and leave a gap).
-    The aggregate runs before the day lookup, so the join sees one row per
-    (day, sender) instead of one per message.
     """
-    per_day = fact_chat.groupBy("date_key", "sender").agg(
-        F.min("timestamp").alias("active_from"),
-        F.max("timestamp").alias("active_to"),
-        F.count(F.lit(1)).cast("long").alias("total_messages"),
-    )
-    days = _day_attributes(dim_date)
-    joined = per_day.join(days, "date_key", "left")
-    w = Window.partitionBy("date_key").orderBy(F.desc("total_messages"))
-    return joined.select(
-        F.col("date_key").alias("date"),
-        "day",
-        "month",
-        "year",
-        F.col("holiday_name").isNotNull().alias("is_holiday"),
-        "holiday_name",
-        "sender",
-        "active_from",
-        "active_to",
-        "total_messages",
-        F.rank().over(w).cast("long").alias("rank"),
-    )
-
-
-def topic_mentions(fact_word_count: DataFrame, dim_topic: DataFrame) -> DataFrame:
-    """Mentions per (date_key, topic) inside the calendar: word counts equal to a topic, summed."""
-    topics = F.broadcast(dim_topic.select("topic"))
-    hits = fact_word_count.filter(F.col("date_key").isNotNull()).join(
-        topics, fact_word_count["word"] == topics["topic"], "inner"
-    )
-    return hits.groupBy("date_key", "topic").agg(
-        F.sum("count").cast("long").alias("total_mentions")
-    )
+    return fact_chat.sparkSession.sql(REPORT_MEMBER_RANKINGS, fact_chat=fact_chat, dim_date=dim_date)
 
 
 def report_topic_rankings(fact_word_count: DataFrame, dim_topic: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Per calendar day and topic: mentions over all senders and the topic's rank that day."""
-    mentions = topic_mentions(fact_word_count, dim_topic)
-    joined = mentions.join(_day_attributes(dim_date), "date_key", "inner")
-    w = Window.partitionBy("date_key").orderBy(F.desc("total_mentions"))
-    return joined.select(
-        F.col("date_key").alias("date"),
-        "day",
-        "month",
-        "year",
-        "topic",
-        "total_mentions",
-        F.rank().over(w).cast("long").alias("rank"),
+    return fact_word_count.sparkSession.sql(
+        REPORT_TOPIC_RANKINGS, fact_word_count=fact_word_count, dim_topic=dim_topic, dim_date=dim_date
     )
 
 
@@ -99,16 +102,7 @@ def report_animal_types(fact_chat: DataFrame, dim_hour: DataFrame, dim_date: Dat
     Ties go to the class name first in code-point order; rank is always 1.
     Newest day first.
     """
-    counts = (
-        working_day_classes(fact_chat, dim_hour, dim_date)
-        .groupBy("date_key", "animal_type", "sender")
-        .agg(F.count(F.lit(1)).cast("long").alias("count"))
-    )
-    w = Window.partitionBy("date_key", "sender").orderBy(F.desc("count"), F.asc("animal_type"))
-    best = counts.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") == 1)
-    return best.select(
-        F.col("date_key").alias("date"), "animal_type", "sender", "count", "rank"
-    ).orderBy(F.desc("date"))
+    return fact_chat.sparkSession.sql(REPORT_ANIMAL_TYPES, fact_chat=fact_chat, dim_hour=dim_hour, dim_date=dim_date)
 
 
 def daily_top_topics(topic_rankings: DataFrame, k: int = 5, limit: int = 40) -> DataFrame:
@@ -137,42 +131,3 @@ def daily_top_member(member_rankings: DataFrame, limit: int = 40) -> DataFrame:
         .orderBy(F.asc_nulls_last("date"), F.asc("rank"), F.asc_nulls_last("sender"))
         .limit(limit)
     )
-
-
-# Spark SQL of the three reports over stored tables, for views that read the
-# tables' current content whenever they are queried.
-REPORT_MEMBER_RANKINGS_VIEW = """
-SELECT c.date_key AS date, d.day_name AS day, d.month_name AS month, d.year,
-       d.holiday IS NOT NULL AS is_holiday, d.holiday AS holiday_name, c.sender,
-       c.active_from, c.active_to, c.total_messages,
-       CAST(rank() OVER (PARTITION BY c.date_key ORDER BY c.total_messages DESC) AS BIGINT) AS rank
-FROM (SELECT date_key, sender, min(timestamp) AS active_from, max(timestamp) AS active_to,
-             CAST(count(1) AS BIGINT) AS total_messages
-      FROM {fact_chat} GROUP BY date_key, sender) c
-LEFT JOIN {dim_date} d ON c.date_key = d.date_key
-"""
-
-REPORT_TOPIC_RANKINGS_VIEW = """
-SELECT m.date_key AS date, d.day_name AS day, d.month_name AS month, d.year, m.topic,
-       m.total_mentions,
-       CAST(rank() OVER (PARTITION BY m.date_key ORDER BY m.total_mentions DESC) AS BIGINT) AS rank
-FROM (SELECT w.date_key, t.topic, CAST(sum(w.count) AS BIGINT) AS total_mentions
-      FROM {fact_word_count} w JOIN {dim_topic} t ON w.word = t.topic
-      WHERE w.date_key IS NOT NULL
-      GROUP BY w.date_key, t.topic) m
-JOIN {dim_date} d ON m.date_key = d.date_key
-"""
-
-REPORT_ANIMAL_TYPES_VIEW = """
-SELECT date, animal_type, sender, count, rank FROM (
-  SELECT f.date_key AS date, h.animal_type, f.sender, CAST(count(1) AS BIGINT) AS count,
-         CAST(row_number() OVER (PARTITION BY f.date_key, f.sender
-                                 ORDER BY count(1) DESC, h.animal_type ASC) AS BIGINT) AS rank
-  FROM {fact_chat} f
-  JOIN {dim_date} d ON f.date_key = d.date_key
-  LEFT JOIN {dim_hour} h ON f.hour_key = h.hour_key
-  WHERE d.holiday IS NULL AND d.day_name NOT IN ('Saturday', 'Sunday')
-  GROUP BY f.date_key, h.animal_type, f.sender
-) WHERE rank = 1
-ORDER BY date DESC
-"""

@@ -83,13 +83,13 @@ def build_tables(
     )
     names = {k: _table(database, k) for k in ("dim_date", "dim_hour", "dim_topic", "fact_chat", "fact_word_count")}
     built["report_member_rankings"] = publish_view(
-        spark, _table(database, "report_member_rankings"), reports.REPORT_MEMBER_RANKINGS_VIEW.format(**names)
+        spark, _table(database, "report_member_rankings"), reports.REPORT_MEMBER_RANKINGS.format(**names)
     )
     built["report_topic_rankings"] = publish_view(
-        spark, _table(database, "report_topic_rankings"), reports.REPORT_TOPIC_RANKINGS_VIEW.format(**names)
+        spark, _table(database, "report_topic_rankings"), reports.REPORT_TOPIC_RANKINGS.format(**names)
     )
     built["report_animal_types"] = publish_view(
-        spark, _table(database, "report_animal_types"), reports.REPORT_ANIMAL_TYPES_VIEW.format(**names)
+        spark, _table(database, "report_animal_types"), reports.REPORT_ANIMAL_TYPES.format(**names)
     )
     return built
 
@@ -140,7 +140,7 @@ def publish_member_rankings(spark: SparkSession, tables_dir: str, root: str | No
                 f"{root}/fact_chat")
     names = {"fact_chat": _table(WAREHOUSE_DB, "pv_fact_chat"), "dim_date": _table(WAREHOUSE_DB, "pv_dim_date")}
     view = _table(WAREHOUSE_DB, "member_rankings")
-    publish_view(spark, view, reports.REPORT_MEMBER_RANKINGS_VIEW.format(**names))
+    publish_view(spark, view, reports.REPORT_MEMBER_RANKINGS.format(**names))
     return spark.sql(f"SELECT * FROM {view}")
 
 

@@ -95,7 +95,7 @@ def _topic_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_member_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily member ranking, published as the view `warehouse.report_member_rankings`."""
     return _published(
-        spark, "report_member_rankings", reports.REPORT_MEMBER_RANKINGS_VIEW,
+        spark, "report_member_rankings", reports.REPORT_MEMBER_RANKINGS,
         fact_chat=_fact_chat(spark, tables_dir), dim_date=_dim_date(spark, tables_dir),
     )
 
@@ -103,7 +103,7 @@ def report_member_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_topic_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ranking of the default topics, published as `warehouse.report_topic_rankings`."""
     return _published(
-        spark, "report_topic_rankings", reports.REPORT_TOPIC_RANKINGS_VIEW,
+        spark, "report_topic_rankings", reports.REPORT_TOPIC_RANKINGS,
         fact_word_count=_topic_word_counts(spark, tables_dir), dim_topic=dims.dim_topic(spark), dim_date=_dim_date(spark, tables_dir),
     )
 
@@ -111,7 +111,7 @@ def report_topic_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_animal_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest part of each working day per sender, published as `warehouse.report_animal_types`."""
     return _published(
-        spark, "report_animal_types", reports.REPORT_ANIMAL_TYPES_VIEW,
+        spark, "report_animal_types", reports.REPORT_ANIMAL_TYPES,
         fact_chat=_fact_chat(spark, tables_dir), dim_hour=dims.dim_hour(spark), dim_date=_dim_date(spark, tables_dir),
     )
 

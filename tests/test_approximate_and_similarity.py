@@ -77,3 +77,10 @@ def test_near_duplicates_match_brute_force(spark):
     high = [k for k, v in expected.items() if v >= 0.9]
     assert sum(k in got for k in high) >= 0.9 * len(high)
     assert len(expected) >= 3
+
+
+def test_blocks_of_a_full_bucket_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_TEXTS", 3)
+    keyed = spark.createDataFrame([(i, 10, 0, 7) for i in range(20)] + [(99, 10, 0, 8)], "id long, size int, band int, bucket long")
+    pairs = [tuple(r) for r in similarity._bucket_pairs(keyed, 0.7).collect()]
+    assert sorted(pairs) == list(itertools.combinations(range(20), 2))

@@ -57,6 +57,26 @@ def test_reply_edges_follow_the_previous_stamp(spark):
     assert edges == {("Ben", "Ann"): 1.0, ("Cy", "Ann"): 1.0, ("Ann", "Ben"): 1.0, ("Ann", "Cy"): 1.0}
 
 
+def test_influence_equals_pagerank_over_listed_edges(spark):
+    names = ["Ann", "Ben", "Cy", "Di", None]
+    rows = [(T(2024, 1, 1 + i // 40, 10 + i % 7, (i * i) % 6), names[(i * i + i // 3) % 5], "x") for i in range(200)]
+    rows += [(T(2025, 1, 1, 1, 0), "Solo", "x"), (T(2025, 1, 1, 1, 5), "Solo", "x"), (T(2025, 1, 1, 1, 9), "Eve", "x")]
+    chats = spark.createDataFrame(rows, schemas.CHATS)
+    edges = graph.reply_edges(chats).checkpoint()
+    expected = {r.node: r.score for r in graph.pagerank(edges).collect()}
+    got = {r.sender: r for r in graph.reply_graph_influence(chats).collect()}
+    assert set(got) == set(expected)
+    assert all(abs(got[k].influence - expected[k]) < 1e-9 for k in got)
+    listed = edges.collect()
+    for name, row in got.items():
+        assert row.replies_sent == sum(e.weight for e in listed if e.src == name)
+        assert row.replies_received == sum(e.weight for e in listed if e.dst == name)
+
+
+def test_influence_of_no_messages_is_empty(spark):
+    assert graph.reply_graph_influence(spark.createDataFrame([], schemas.CHATS)).count() == 0
+
+
 def test_clusters_separate_morning_and_night_members(spark):
     rows = []
     for name, hours in (("m1", (6, 7)), ("m2", (6, 8)), ("m3", (7, 8)), ("n1", (22, 23)), ("n2", (23, 1)), ("n3", (0, 2))):
