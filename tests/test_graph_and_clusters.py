@@ -109,3 +109,13 @@ def test_watermark_drops_messages_for_finalised_days(spark, scratch_dir):
     assert got[(dt.date(2024, 1, 1), "Ann")] == 1
     assert got[(dt.date(2024, 1, 3), "Ann")] == 1
     assert (dt.date(2024, 1, 9), "Ann") not in got
+
+
+def test_one_wrong_clock_does_not_finalise_other_days(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    days = [[T(2024, 1, 1), T(2068, 1, 1)], *([T(2024, 1, d)] for d in (2, 3, 4, 9, 10))]
+    for stamps in days:
+        spark.createDataFrame([(t, "Ann", "x") for t in stamps], schemas.CHATS).coalesce(1).write.mode("append").parquet(src)
+    counted = jobs.late_member_daily_counts(spark, src, out, latest=T(2025, 1, 1))
+    assert {r.date.day: r.total_messages for r in counted.collect()} == {1: 1, 2: 1, 3: 1, 4: 1}
+    assert [r.timestamp for r in spark.read.parquet(f"{out}/bad_clock").collect()] == [T(2068, 1, 1)]
