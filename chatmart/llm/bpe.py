@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
 #: States and encoded pieces that a worker keeps before it starts afresh.
-MAX_STATES = 250_000
+MAX_STATES = 400_000
 MAX_PIECES = 400_000
 
 
@@ -49,11 +49,10 @@ class _State:
     was emitted.
     """
 
-    __slots__ = ("last", "moves", "open")
+    __slots__ = ("last", "number", "open")
 
-    def __init__(self, open_: tuple[tuple[int, tuple[int, ...]], ...], last: int | None) -> None:
-        self.open, self.last = open_, last
-        self.moves: dict[int, tuple[tuple[int, ...], _State]] = {}
+    def __init__(self, open_: tuple[tuple[int, tuple[int, ...]], ...], last: int | None, number: int) -> None:
+        self.open, self.last, self.number = open_, last, number
 
 
 class Transducer:
@@ -63,25 +62,28 @@ class Transducer:
         self.ranks = ranks
         self.never = max(ranks.values()) + 1
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # The trie: children by node and byte, the token that ends at a node, inner nodes.
-        self.child: dict[tuple[int, int], int] = {}
-        self.ends: dict[int, int] = {}
+        # The trie: for each node and byte, the node below (0 where no token goes on) and the token that ends there.
+        self.below: list[dict[int, tuple[int, int | None]]] = [{}]
         for token, rank in ranks.items():
-            node = 0
-            for byte in token:
-                node = self.child.setdefault((node, byte), len(self.child) + 1)
-            self.ends[node] = rank
-        self.inner = {node for node, _ in self.child}
+            branches = self.below[0]
+            for byte in token[:-1]:
+                at, end = branches.get(byte, (0, None))
+                if not at:
+                    at = len(self.below)
+                    self.below.append({})
+                    branches[byte] = at, end
+                branches = self.below[at]
+            branches[token[-1]] = branches.get(token[-1], (0, None))[0], rank
         self.edges: dict[int, tuple[list[bytes], list[bytes]]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
         self.states: dict[tuple, _State] = {}
         self._reset()
 
     def _reset(self) -> None:
-        for state in self.states.values():
-            state.moves.clear()
-        self.start = _State(((0, ()),), None)
+        self.start = _State(((0, ()),), None, 0)
         self.states = {}
+        # What a state's number plus a byte emits, and the state after it. Numbers are 256 apart.
+        self.moves: dict[int, tuple[tuple[int, ...], _State]] = {}
 
     def _outer_parts(self, token: int) -> tuple[list[bytes], list[bytes]]:
         """How the first and the last part of a token grow while it is merged."""
@@ -120,43 +122,44 @@ class Transducer:
     def _move(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
         still_open, path = [], None
         for node, before in state.open:
-            at = self.child.get((node, byte))
-            if at is None:
+            found = self.below[node].get(byte)
+            if found is None:
                 continue
-            token = self.ends.get(at)
-            if token is not None and path is None:
+            at, token = found
+            if path is None and token is not None:
                 last = before[-1] if before else state.last
                 apart = last is None or self.apart.get((last, token))
                 if apart is None:
                     apart = self.apart[last, token] = self._stay_apart(last, token)
                 if apart:
                     path = (*before, token)
-            if at in self.inner:
+            if at:
                 still_open.append((at, before))
         if path is None:
             raise ValueError("the ranks are not those of a byte-level BPE vocabulary")
         still_open.append((0, path))
         sure, last = still_open[0][1], state.last
-        for _, before in still_open:
-            while sure and before[: len(sure)] != sure:
-                sure = sure[:-1]
+        if sure:
+            for _, before in still_open:
+                while before[: len(sure)] != sure:
+                    sure = sure[:-1]
         if sure:
             last = sure[-1]
             still_open = [(node, before[len(sure) :]) for node, before in still_open]
         key = tuple(still_open), last
         following = self.states.get(key)
         if following is None:
-            following = self.states[key] = _State(*key)
-        move = state.moves[byte] = sure, following
+            following = self.states[key] = _State(*key, 256 * len(self.states) + 256)
+        move = self.moves[state.number + byte] = sure, following
         return move
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) > MAX_STATES:
             self._reset()
         tokens: list[int] = []
-        state = self.start
+        state, moves = self.start, self.moves
         for byte in piece:
-            sure, state = state.moves.get(byte) or self._move(state, byte)
+            sure, state = moves.get(state.number + byte) or self._move(state, byte)
             if sure:
                 tokens += sure
         return [*tokens, *state.open[-1][1]]
