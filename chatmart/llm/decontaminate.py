@@ -1,11 +1,11 @@
 """Documents that contain passages of a benchmark.
 
-Windows about as long as a benchmark item slide over every document. Each window has a
-64-bit SimHash of its words, and so has each item. A multi-index finds all pairs of
-fingerprints that differ in at most `RADIUS` bits: cut into `RADIUS + 1` blocks, such
-fingerprints agree in at least one block. The passage behind each such pair is then compared
-with the item exactly, by the weighted Jaccard similarity of their word shingles, where a
-shingle counts less the more items have it.
+A passage as long as a benchmark item may begin at every word of a document. It is compared
+with the item by the weighted Jaccard similarity of their word shingles, where a shingle
+counts less the more items have it. No such pair is missed: a passage that reaches
+`SIMILARITY` holds at least that share of the item's weight, so it has one of any shingles
+that weigh more than the rest. Each item is therefore indexed by its rarest shingles up to that
+weight, and documents that have one of them are compared with the item exactly, at every start.
 
 Items are a query set that goes to every task, `ITEMS_PER_PASS` at a time; a larger
 benchmark takes more passes over the documents. Defined results: NULL and empty texts match
@@ -16,7 +16,6 @@ repeated items are reported for each item_id; empty tables give no rows.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -29,127 +28,116 @@ from chatmart.llm.words import ngram_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 5
 ITEMS_PER_PASS = 20_000
-#: Windows begin at every `STEP`-th word. Each item has a fingerprint for every shift.
-STEP = 4
-#: A byte counts the words of a window that have a given bit.
-LONGEST_WINDOW = 120
-
-_SPREAD = np.array([sum((x >> i & 1) << 8 * i for i in range(8)) for x in range(256)], np.uint64)
-_ONES = np.uint64(0x0101010101010101)
-_HIGH = np.uint64(0x8080808080808080)
-_GATHER = np.uint64(0x0102040810204080)
-_BLOCKS = [(64 * i // (RADIUS + 1), 64 * (i + 1) // (RADIUS + 1)) for i in range(RADIUS + 1)]
-
-
-def bit_sums(words: np.ndarray) -> list[np.ndarray]:
-    """Running counts of words with each hash bit; eight counts share an integer."""
-    zero = np.zeros(1, np.uint64)
-    return [np.concatenate([zero, np.cumsum(_SPREAD[(words >> np.uint64(8 * i)) & np.uint64(255)])]) for i in range(8)]
-
-
-def simhashes(sums: list[np.ndarray], window: int, step: int) -> np.ndarray:
-    """Fingerprints of the windows that begin at words 0, `step`, 2 * `step`, ..."""
-    result = np.uint64(0)
-    over_half = np.uint64(127 - window // 2) * _ONES
-    for i, total in enumerate(sums):
-        # Differences of running counts stay right when the counts themselves overflow.
-        counts = total[window::step] - total[:-window:step]
-        majority = ((counts + over_half) & _HIGH) >> np.uint64(7)
-        result = result | ((majority * _GATHER) >> np.uint64(56)) << np.uint64(8 * i)
-    return result
-
-
-def window_size(n_words: int) -> tuple[int, int]:
-    """Window length and step for an item; lengths are rounded down to few sizes."""
-    step = STEP if n_words >= 4 * STEP else 1
-    size = n_words - step + 1
-    if size > 16:
-        size = int(16 * 1.12 ** math.floor(math.log(size / 16, 1.12) + 1e-9))
-    return min(size, LONGEST_WINDOW), step
+#: Similarities come from running sums and are rounded, so that equal ones compare as equal.
+DECIMALS = 9
+#: Bits of a shingle that a small table looks up first; most shingles of documents end there.
+SIEVE_BITS = 22
 
 
 class ItemIndex:
-    """Benchmark items by window size and by blocks of their fingerprints."""
+    """Benchmark items by their rarest shingles."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.ids, self.sizes, shingles = [], [], []
-        found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for item_id, text in items:
-            words, _ = word_hashes(pa.array([text], pa.large_string()), lower=True)
-            if not len(words):
-                continue
-            window, step = window_size(len(words))
-            sums = bit_sums(words)
-            fingerprints = simhashes(sums, window, 1)
-            starts = [a + b for a in range(0, len(words) - window - step + 2, window) for b in range(step)]
-            found.setdefault((window, step), []).extend((int(fingerprints[s]), len(self.ids), s) for s in starts)
-            self.ids.append(item_id)
-            self.sizes.append(len(words))
-            shingles.append(Counter(self.shingles(words)))
-        spread = Counter(x for own in shingles for x in own)
-        self.weight = {x: math.log(1 + len(self.ids) / n) for x, n in spread.items()}
-        self.plain = math.log(1 + len(self.ids))
-        self.items = shingles
-        self.windows = {}
-        for key, rows in found.items():
-            prints = np.array([r[0] for r in rows], np.uint64)
-            blocks = []
-            for low, high in _BLOCKS:
-                part = prints >> np.uint64(low) & np.uint64((1 << high - low) - 1)
-                order = np.argsort(part, kind="stable")
-                blocks.append((order, np.searchsorted(part[order], np.arange((1 << high - low) + 1, dtype=np.uint64))))
-            self.windows[key] = prints, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), blocks
-
-    @staticmethod
-    def shingles(words: np.ndarray) -> list[int]:
-        return ngram_hashes(words, min(SHINGLE_WORDS, len(words))).tolist()
-
-    def near(self, fingerprints: np.ndarray, key: tuple[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (window, fingerprint of an item) within the radius, block by block."""
-        prints, _, _, blocks = self.windows[key]
-        for (low, high), (order, bounds) in zip(_BLOCKS, blocks, strict=True):
-            part = (fingerprints >> np.uint64(low) & np.uint64((1 << high - low) - 1)).astype(np.int64)
-            counts = bounds[part + 1] - bounds[part]
-            window = np.repeat(np.flatnonzero(counts), counts[counts > 0])
-            if len(window):
-                first = np.cumsum(counts) - counts
-                item = order[bounds[part[window]] + np.arange(len(window)) - first[window]]
-                close = np.bitwise_count(fingerprints[window] ^ prints[item]) <= RADIUS
-                yield window[close], item[close]
-
-    def similarity(self, item: int, words: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item's shingles and those of a passage."""
-        if not len(words):
-            return 0.0
-        size = min(SHINGLE_WORDS, self.sizes[item])
-        passage, own = Counter(ngram_hashes(words, size).tolist()), self.items[item]
-        weigh = lambda counts: sum(n * self.weight.get(x, self.plain) for x, n in counts.items())
-        return weigh(own & passage) / weigh(own | passage)
+        words = [(item_id, word_hashes(pa.array([text], pa.large_string()), lower=True)[0]) for item_id, text in items]
+        words = [(item_id, own) for item_id, own in words if len(own)]
+        self.ids = [item_id for item_id, _ in words]
+        #: Words in a shingle of each item, and shingles in the item.
+        self.width = np.array([min(SHINGLE_WORDS, len(own)) for _, own in words], np.int64)
+        self.length = np.array([len(own) for _, own in words], np.int64) - self.width + 1
+        own = [np.unique(ngram_hashes(w, n), return_index=True, return_counts=True) for (_, w), n in zip(words, self.width.tolist(), strict=True)]
+        none = [np.empty(0, np.uint64)]
+        self.shingles, number, spread = np.unique(np.concatenate(none + [x for x, _, _ in own]), return_inverse=True, return_counts=True)
+        self.weight = np.log1p(len(words) / spread)
+        self.plain = math.log1p(len(words))
+        ends = np.cumsum([len(x) for x, _, _ in own], dtype=np.int64)
+        #: Each item's shingles (their numbers, ascending), where it has them first, and how often.
+        self.own = [(part, first, times) for part, (_, first, times) in zip(np.split(number, ends[:-1]), own, strict=False)]
+        self.total = np.array([self.weight[part] @ times for part, _, times in self.own])
+        keys, holders = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for item, (part, _, times) in enumerate(self.own):
+            rarest = np.argsort(-self.weight[part], kind="stable")
+            sums = np.cumsum((self.weight[part] * times)[rarest])
+            enough = np.searchsorted(sums, (1 - SIMILARITY + 10**-DECIMALS) * self.total[item], "right") + 1
+            keys.append(part[rarest[:enough]])
+            holders.append(np.full(len(keys[-1]), item))
+        keys, holders = np.concatenate(keys), np.concatenate(holders)
+        self.holders = holders[np.argsort(keys, kind="stable")]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=len(self.shingles)))])
+        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self.sieve[self.shingles >> np.uint64(64 - SIEVE_BITS)] = True
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, float]]:
         """Best match (first word, similarity) for each text and item, texts laid end to end."""
         best: dict[tuple[int, int], tuple[int, float]] = {}
-        sums = bit_sums(words)
-        for window, step in self.windows:
-            if len(words) < window:
+        for width in np.unique(self.width).tolist():
+            grams = ngram_hashes(words, width)
+            at = np.flatnonzero(self.sieve[grams >> np.uint64(64 - SIEVE_BITS)])
+            number = np.minimum(np.searchsorted(self.shingles, grams[at]), len(self.shingles) - 1)
+            text = np.searchsorted(bounds, at, "right") - 1
+            known = (self.shingles[number] == grams[at]) & (at + width <= bounds[text + 1])
+            at, number, text = at[known], number[known], text[known]
+            if not len(at):
                 continue
-            _, items, shifts, _ = self.windows[window, step]
-            tried = set()
-            for at, which in self.near(simhashes(sums, window, step), (window, step)):
-                at = at * step
-                text = np.searchsorted(bounds, at, "right") - 1
-                inside = at + window <= bounds[text + 1]
-                starts = np.maximum(at - shifts[which], bounds[text])
-                for t, start, item in zip(text[inside].tolist(), starts[inside].tolist(), items[which[inside]].tolist(), strict=True):
-                    if (start, item) not in tried:
-                        tried.add((start, item))
-                        score = self.similarity(item, words[start : min(start + self.sizes[item], bounds[t + 1])])
-                        if score >= SIMILARITY and score > best.get((t, item), (0, 0.0))[1]:
-                            best[t, item] = start - int(bounds[t]), score
+            weights = np.full(len(grams), self.plain)
+            weights[at] = self.weight[number]
+            sums = np.concatenate([[0.0], np.cumsum(weights)])
+
+            counts = self.bounds[number + 1] - self.bounds[number]
+            hit = np.repeat(np.arange(len(at)), counts)
+            item = self.holders[np.arange(len(hit)) + np.repeat(self.bounds[number] - np.cumsum(counts) + counts, counts)]
+            fits = self.width[item] == width
+            hit, item = hit[fits], item[fits]
+            pairs, first = np.unique(text[hit] * len(self.ids) + item, return_index=True)
+            last = len(hit) - 1 - np.unique((text[hit] * len(self.ids) + item)[::-1], return_index=True)[1]
+            for pair, low, high in zip(pairs.tolist(), at[hit[first]].tolist(), at[hit[last]].tolist(), strict=True):
+                t, i = divmod(pair, len(self.ids))
+                found = self.compare(i, at, number, sums, (low, high), (int(bounds[t]), int(bounds[t + 1]) - width + 1))
+                if found and found[1] >= SIMILARITY:
+                    best[t, i] = found[0] - int(bounds[t]), found[1]
         return best
 
+    def compare(
+        self, item: int, at: np.ndarray, number: np.ndarray, sums: np.ndarray, hits: tuple[int, int], text: tuple[int, int],
+    ) -> tuple[int, float] | None:
+        """The start with the greatest similarity, among those of all passages that hold a hit.
+
+        Of equally similar passages, the one with most shingles in the item's own places counts.
+
+        `at` and `number` are the places and numbers of known shingles, `sums` the running
+        weights of all shingles, `hits` the first and last hit, `text` the text's bounds.
+        """
+        own, first, times = self.own[item]
+        length, total = int(self.length[item]), self.total[item]
+        low, high = max(text[0], hits[0] - length + 1), hits[1]
+        near = slice(*np.searchsorted(at, [low, min(high + length, text[1])]))
+        place = np.minimum(np.searchsorted(own, number[near]), len(own) - 1)
+        shared = own[place] == number[near]
+        at, place = at[near][shared], place[shared]
+        weight = self.weight[own[place]]
+        if weight.sum() < (SIMILARITY - 10**-DECIMALS) * total:
+            return None
+        # An occurrence counts for the passages that hold it, unless they hold as many earlier ones as the item has.
+        order = np.argsort(place, kind="stable")
+        at, place, weight = at[order], place[order], weight[order]
+        earlier = np.arange(len(at)) - times[place]
+        full, earlier = earlier >= 0, np.maximum(earlier, 0)
+        full &= place[earlier] == place
+        begin = np.maximum(np.where(full, at[earlier] + 1, low), np.maximum(at - length + 1, low))
+        end = np.minimum(at, high) + 1
+        counts = begin < end
+        size = high - low + 2
+        change = np.bincount(begin[counts] - low, weight[counts], size) - np.bincount(end[counts] - low, weight[counts], size)
+        both = np.cumsum(change)[:-1]
+        starts = np.arange(low, high + 1)
+        passage = sums[np.minimum(starts + length, text[1])] - sums[starts]
+        similarity = np.round(both / (total + passage - both), DECIMALS)
+        lined_up = at - first[place] - low
+        lined_up = np.bincount(lined_up[(lined_up >= 0) & (lined_up < len(starts))], minlength=len(starts))
+        equal = np.flatnonzero(similarity == similarity.max())
+        top = int(equal[np.argmax(lined_up[equal])])
+        return low + top, float(similarity[top])
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and benchmark items where the document contains the item.

@@ -127,6 +127,39 @@ def test_leaks_are_found_with_one_edit_at_the_edge(spark, docs):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(1, 7, 3), (2, 7, 30)}
 
 
+def test_leaks_equal_a_comparison_at_every_start(spark):
+    # Made-up items, with copies of them that miss, swap or repeat words anywhere.
+    chance = random.Random(11)
+    prose = lambda n: [f"v{chance.randrange(3000)}" for _ in range(n)]
+    items = [prose(n) for n in (3, 5, 12, 38, 38, 50, 50, 50, 120, 120, 300)] + [["again"] * 9 + prose(20)]
+    items.append([*items[5][:30], *prose(20)])
+    texts = []
+    for item in items * 6:
+        copy, at = list(item), chance.randrange(len(item))
+        copy[at : at + chance.choice((0, 1, 1, len(item) // 14))] = prose(chance.choice((0, 1, 1, len(item) // 14)))
+        texts.append(prose(chance.randrange(30)) + copy + prose(chance.randrange(30)))
+    texts += [["again"] * 60, items[3][3:], [*prose(3), *items[3][3:]]]
+
+    def shingles(words, n):
+        return Counter(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+
+    own = [shingles(item, min(5, len(item))) for item in items]
+    spread = Counter(x for counts in own for x in counts)
+    weigh = lambda counts: sum(n * math.log(1 + len(items) / spread.get(x, 1)) for x, n in counts.items())
+    expected = {}
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            passages = (shingles(text[s : s + len(item)], min(5, len(item))) for s in range(len(text)))
+            best = max(weigh(own[i] & p) / weigh(own[i] | p) if own[i] & p else 0.0 for p in passages)
+            if best >= 0.8 - 1e-9:
+                expected[t, i] = best
+    docs = spark.createDataFrame([(t, " ".join(text)) for t, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert len(expected) > 40
+    assert found == pytest.approx(expected)
+
+
 def test_license_phrases_and_notices(spark):
     data = [(1, "x CC-BY. All rights reserved"), (2, "Released under the MIT License."), (3, None), (4, "general public")]
     found = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(data, "doc_id long, text string")).collect()}
