@@ -7,6 +7,10 @@ value gets the same surrogate in every document, and without the key nobody can
 value it stands for. Distinct values get distinct surrogates, and no surrogate is a value
 that occurs in the texts: where the check finds a clash, one side is drawn again.
 
+Names are put together from parts. Each distinct last name has one surrogate, whatever title
+and first name stand before it, so short and full forms still agree. First names are distinct
+among people of one last name. Both get longer with each new draw, so there are always enough.
+
 Values are replaced through a table of distinct values, which Spark pre-aggregates, so one
 value in a third of all documents is a single row. Everything is a DataFrame expression.
 Defined results: NULL and empty texts stay as they are; all rows and other columns are kept.
@@ -14,6 +18,8 @@ Defined results: NULL and empty texts stay as they are; all rows and other colum
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +76,7 @@ def _reshaped(text: Column, digest: Column) -> Column:
 
 
 def _surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
-    """A made-up value of the same kind, drawn with the key and the number of the attempt."""
+    """A made-up value of any kind but names, drawn with the key and the number of the attempt."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, F.lit(str(attempt))), 512)
     number = lambda i, n: _digits(digest, i, n)
     email = F.concat(_reshaped(F.regexp_extract(value, "^[^@]+", 0), digest), F.substr(digest, F.lit(1), F.lit(4)), F.lit("@example.org"))
@@ -78,29 +84,46 @@ def _surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
     phone = F.concat(F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-]))?", 0), _reshaped(F.regexp_replace(value, r"^\+\d{1,3}(?=[ .(-])", ""), digest))
     # Numbers that contain 555 before the last four digits are set aside for fiction.
     phone = F.regexp_replace(phone, r"\d{3}(-\d{4})$", "555$1")
-    title = F.regexp_extract(value, r"^\S+", 0)
-    # The last name depends on itself alone, so that short and full forms still agree.
-    last = F.sha2(F.concat_ws("|", F.lit(key), F.regexp_extract(value, r"\S+$", 0), F.lit(str(attempt))), 512)
-
-    def name(script: str) -> Column:
-        family = F.initcap(F.concat(*(_pick(SYLLABLES[script], _digits(last, i, 16)) for i in range(4))))
-        first = F.when(value.rlike(FEMALE), _pick(FIRST_NAMES[script, "female"], number(5, 16))).otherwise(_pick(FIRST_NAMES[script, "male"], number(5, 16)))
-        return F.concat_ws(" ", title, F.when(F.size(F.split(value, " ")) > 2, first), family)
-
     return (
         F.when(kind == "email", email).when(kind == "ip", address).when(kind == "phone", phone)
-        .when(kind == "name", F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
         .otherwise(_reshaped(value, digest))
     )
 
 
-def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """(value, surrogate) for distinct values; surrogates are distinct and never a value."""
-    kind = F.coalesce(*(F.when(F.col("value").rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in KINDS.items()), F.lit("number"))
-    values = saved(values.select("value").distinct().withColumn("kind", kind))
+def _by_script(name: Column, made_up: Callable[[str], Column]) -> Column:
+    return F.when(name.rlike(r"\p{IsCyrillic}"), made_up("cyrillic")).otherwise(made_up("latin"))
+
+
+def _syllables(script: str, digest: Column, n: int) -> Column:
+    return F.concat(F.lit(""), *(_pick(SYLLABLES[script], _digits(digest, i, 16)) for i in range(n)))
+
+
+def _last_name(name: Column, key: str, attempt: int) -> Column:
+    """A made-up last name in the script of `name`; each attempt has 16 times as many."""
+    digest = F.sha2(F.concat_ws("|", F.lit(key), name, F.lit(str(attempt))), 512)
+    return _by_script(name, lambda script: F.initcap(_syllables(script, digest, 4 + attempt)))
+
+
+def _first_name(person: Column, key: str, attempt: int) -> Column:
+    """`person` (gender, first and last name) with a made-up first name, longer with each attempt."""
+    digest = F.sha2(F.concat_ws("|", F.lit(key), person, F.lit(str(attempt))), 512)
+    gender, first, last = (F.split(person, " ")[i] for i in range(3))
+
+    def name(script: str) -> Column:
+        known = F.when(gender == "female", _pick(FIRST_NAMES[script, "female"], _digits(digest, 60, 16))).otherwise(_pick(FIRST_NAMES[script, "male"], _digits(digest, 60, 16)))
+        return F.initcap(F.concat(_syllables(script, digest, attempt), known))
+
+    return F.concat_ws(" ", gender, _by_script(first, name), last)
+
+
+def _assigned(values: DataFrame, draw: Callable[[int], Column]) -> DataFrame:
+    """(surrogate, value) for distinct values; surrogates are distinct and never a value.
+
+    `draw` gives the surrogate of the columns of `values` for the number of an attempt.
+    """
     drawn, waiting, attempt = None, values, 0
     while True:
-        new = waiting.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), key, attempt))
+        new = waiting.withColumn("surrogate", draw(attempt))
         taken = values.select(F.col("value").alias("surrogate"))
         taken = taken if drawn is None else taken.unionAll(drawn.select("surrogate"))
         free = new.join(taken, "surrogate", "left_anti").groupBy("surrogate").agg(F.min("value").alias("value"))
@@ -108,10 +131,32 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
         drawn = saved(drawn)
         waiting = saved(waiting.join(drawn, "value", "left_anti"))
         if waiting.isEmpty():
-            return drawn
+            return drawn.select("surrogate", "value")
         attempt += 1
 
 
+def _name_surrogates(names: DataFrame, key: str) -> DataFrame:
+    """(surrogate, value) for distinct names with a title."""
+    words = F.split("value", " ")
+    gender = F.when(F.col("value").rlike(FEMALE), "female").otherwise("male")
+    person = F.when(F.size(words) > 2, F.concat_ws(" ", gender, words[1], words[2]))
+    names = names.select("value", words[0].alias("title"), F.element_at(words, -1).alias("last"), person.alias("person"))
+    lasts = _assigned(saved(names.select(F.col("last").alias("value")).distinct()), lambda attempt: _last_name(F.col("value"), key, attempt))
+    people = names.where("person IS NOT NULL").select(F.col("person").alias("value")).distinct()
+    people = _assigned(saved(people), lambda attempt: _first_name(F.col("value"), key, attempt))
+    names = names.join(lasts.select(F.col("value").alias("last"), F.col("surrogate").alias("new_last")), "last")
+    names = names.join(people.select(F.col("value").alias("person"), F.split("surrogate", " ")[1].alias("new_first")), "person", "left")
+    return names.select(F.concat_ws(" ", "title", "new_first", "new_last").alias("surrogate"), "value")
+
+
+def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """(surrogate, value) for distinct values; surrogates are distinct and never a value."""
+    kind = F.coalesce(*(F.when(F.col("value").rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in KINDS.items()), F.lit("number"))
+    values = saved(values.select("value").distinct().withColumn("kind", kind))
+    others = _assigned(values.where("kind <> 'name'"), lambda attempt: _surrogate(F.col("value"), F.col("kind"), key, attempt))
+    return others.unionByName(_name_surrogates(values.where("kind = 'name'"), key))
+
+
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     """All rows and columns of `docs` with surrogates in `text`, and n_replaced.
 

@@ -119,6 +119,20 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert [new[i].text for i in (3, 4, 5)] == [None, "", "nothing here"]
 
 
+def test_last_names_keep_their_surrogate(spark):
+    # Made-up names: 40 people of one last name, and more last names than four syllables can give.
+    word = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(4))
+    names = ["Mr Smith", "Frau Smith", *(f"{title} {word(i).title()} Smith" for i in range(40) for title in ("Mr", "Herr", "Mrs"))]
+    many = spark.range(70_000).select(F.concat(F.lit("Mr X"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
+    values = many.unionAll(spark.createDataFrame([(name,) for name in names], "value string"))
+    new = {r.value: r.surrogate for r in surrogates.draw_surrogates(values, "key").collect()}
+    assert len(new) == len(set(new.values())) == 70_000 + len(names)
+    assert not new.keys() & set(new.values())
+    assert len({new[name].split()[-1] for name in names}) == 1
+    assert all(re.fullmatch(r"\w+(?: [A-Z][a-z]+){1,2}", new[name]) for name in names)
+    assert all(new[name].split()[0] == name.split()[0] and len(new[name].split()) == len(name.split()) for name in names)
+
+
 def test_leaks_are_found_with_one_edit_at_the_edge(spark, docs):
     words = [f"q{i}" for i in range(40)]
     data = [(1, "a b c " + " ".join(words) + " d e"), (2, "x " * 30 + " ".join([*words[:-1], "other"])), (3, " ".join(words[:15])), (4, None), (5, "")]
