@@ -4,8 +4,9 @@ Every run of `GRAM_WORDS` words of every text is hashed and joined with the posi
 license templates have the same run. A match votes for the diagonal (place in the text less
 place in the template); a notice shows as many votes on one diagonal, or on neighbouring
 ones where words were inserted or left out. Diagonals at most `DIAGONAL_GAP` apart are
-merged and accepted when they hold enough of the template. Short phrases have to match on
-one diagonal in full.
+merged and accepted when they hold enough of the template, and all of its deciding words:
+those that tell the license from others, such as its version, have to stand word for word.
+Short phrases have to match on one diagonal in full.
 
 Templates are the constants below, so the joined side has a few hundred rows and is
 broadcast. Everything is a DataFrame expression. Defined results: a NULL text counts as an
@@ -14,6 +15,9 @@ empty one; rows with equal doc_id are judged one by one; a table without rows gi
 
 from __future__ import annotations
 
+import re
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +32,28 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Openings of license notices, with their labels.
+#: Parts of Creative Commons licenses besides attribution, with their spellings.
+_NC = ("noncommercial", "non commercial")
+_SA = ("sharealike", "share alike")
+_ND = ("noderivatives", "no derivatives", "noderivs")
+_CC_PARTS = {"": (), "-nc": (_NC,), "-sa": (_SA,), "-nd": (_ND,), "-nc-sa": (_NC, _SA), "-nc-nd": (_NC, _ND)}
+
+#: Openings of license notices, with their labels. Deciding words are in brackets.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "licensed under the gnu lesser general public license": "lgpl",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "licensed under the [apache license] [version 2 0]": "apache-2.0",
+    "released under the [mit license]": "mit",
+    "[permission is hereby granted] free of charge to any person obtaining a copy of this software": "mit",
+    "redistribution and use in source and binary forms with or without modification [are permitted]": "bsd",
+    "licensed under the [gnu general public license] [version 2]": "gpl-2.0",
+    "licensed under the [gnu general public license] [version 3]": "gpl-3.0",
+    "licensed under the [gnu lesser general public license]": "lgpl",
+    "licensed under the [gnu affero general public license]": "agpl",
+    "this source code form is subject to the terms of the [mozilla public license]": "mpl",
+    **{f"licensed under [cc by{parts.replace('-', ' ')} 4 0]": f"cc-by{parts}" for parts in _CC_PARTS},
+    **{
+        f"licensed under a creative commons [{' '.join(('attribution', *words))} 4 0] international license": f"cc-by{parts}"
+        for parts, spellings in _CC_PARTS.items() for words in product(*spellings)
+    },
 }
 
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -51,15 +66,26 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _NO_WORD), "")
 
 
+def _deciding(template: str) -> list[list[int]]:
+    """For each bracket of a template, the places of the runs of words in it."""
+    found, at = [], 0
+    for i, part in enumerate(re.split(r"[\[\]]", template)):
+        n = len(part.split())
+        if i % 2:
+            found.append(list(range(at, at + n - GRAM_WORDS + 1)))
+        at += n
+    return found
+
+
 def _template_grams(spark: SparkSession) -> DataFrame:
-    """(gram, template, label, phrase, place, n_grams) for each run of words of each template."""
+    """(gram, template, label, phrase, place, n_grams, deciding) for each run of words of each template."""
     rows = []
     for texts, phrase in ((PHRASES, True), (NOTICES, False)):
         for template, label in texts.items():
-            words = template.split()
+            words, deciding = re.sub(r"[\[\]]", "", template).split(), _deciding(template)
             n = len(words) - GRAM_WORDS + 1
-            rows += [(words[i : i + GRAM_WORDS], template, label, phrase, i, n) for i in range(n)]
-    grams = spark.createDataFrame(rows, "words array<string>, template string, label string, phrase boolean, place int, n_grams int")
+            rows += [(words[i : i + GRAM_WORDS], template, label, phrase, i, n, deciding) for i in range(n)]
+    grams = spark.createDataFrame(rows, "words array<string>, template string, label string, phrase boolean, place int, n_grams int, deciding array<array<int>>")
     return grams.withColumn("gram", F.xxhash64(*(F.col("words")[i] for i in range(GRAM_WORDS)))).drop("words")
 
 
@@ -79,16 +105,20 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     places = texts.select("doc_id", "content", F.posexplode(grams).alias("at", "gram"))
     votes = places.join(F.broadcast(_template_grams(docs.sparkSession)), "gram")
     text = ["doc_id", "content"]
-    notice = [*text, "template", "label", "phrase", "n_grams"]
+    notice = [*text, "template", "label", "phrase", "n_grams", "deciding"]
     diagonals = votes.withColumn("diagonal", F.col("at") - F.col("place")).groupBy(*notice, "diagonal").agg(F.collect_set("place").alias("places"))
 
     phrases = diagonals.where(F.col("phrase") & (F.size("places") == F.col("n_grams")))
     phrases = phrases.select(*text, "label", F.lit(True).alias("base"), F.col("diagonal").alias("start"), F.lit(1.0).alias("share"))
     # Each diagonal also counts for its lower neighbours, so that every merged group appears whole at its lowest one.
     near = F.explode(F.sequence(F.col("diagonal") - DIAGONAL_GAP, F.col("diagonal")))
-    notices = diagonals.where(~F.col("phrase")).withColumn("start", near).groupBy(*notice, "start").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    # Deciding words stand word for word where one diagonal has all of their places.
+    whole = F.filter("deciding", lambda run: F.size(F.array_except(run, F.col("places"))) == 0)
+    notices = diagonals.where(~F.col("phrase")).withColumns({"start": near, "whole": whole}).groupBy(*notice, "start").agg(
+        F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.array_distinct(F.flatten(F.collect_list("whole"))).alias("whole"),
+    )
     share = F.size("places") / F.col("n_grams")
-    notices = notices.where(share >= MIN_SHARE).select(*text, "label", F.lit(False).alias("base"), "start", share.alias("share"))
+    notices = notices.where((share >= MIN_SHARE) & (F.size("whole") == F.size("deciding"))).select(*text, "label", F.lit(False).alias("base"), "start", share.alias("share"))
 
     base = F.col("base")
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")

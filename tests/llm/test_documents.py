@@ -182,6 +182,23 @@ def test_license_phrases_and_notices(spark):
     assert (found[3].n_words, found[4].labels, found[4].score) == (0, "", 0.0)
 
 
+def test_license_notices_need_their_deciding_words(spark):
+    texts = {
+        "Licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "Licensed under the GNU General Public License, either version 3 or later": "gpl,gpl-3.0",
+        "Licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl",
+        "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution-NonCommercial-Share Alike 4.0 International License": "cc-by-nc-sa",
+        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "Redistribution and use in source and binary forms, with or without modification, are not permitted": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
 def test_words_of_a_mixed_text_get_their_own_language():
     # Made-up languages that differ in their letters.
     chance = random.Random(3)
