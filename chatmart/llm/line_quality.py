@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line may occur in this many texts of a host, and in this share of its documents.
+#: A line may occur in this many texts of a host, however large the host is.
 LINE_TEXTS = 20
-LINE_SHARE = 0.001
 MAX_LOST_PERCENT = 50
 #: Columns that the text rules add; others of these names give way to them.
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -93,9 +92,7 @@ def common_lines(docs: DataFrame, host: str) -> DataFrame:
     lines = F.array_distinct(F.split("text", "\n", -1))
     own = docs.where("text IS NOT NULL").select(F.col(host).alias("host"), "doc_id", F.xxhash64("text").alias("content"), F.explode(lines).alias("line"))
     own = own.where(F.btrim("line", F.lit(_SPACE)) != "").select("host", "doc_id", "content", _line_key(F.col("line")).alias("key"), F.length("line").alias("chars"))
-    hosts = docs.groupBy(F.col(host).alias("of")).agg(F.greatest(F.lit(LINE_TEXTS), F.count("*") * LINE_SHARE).alias("limit"))
     spread = own.groupBy("host", "key").agg(F.count_distinct("content").alias("texts"), F.min("doc_id").alias("first")).where(F.col("texts") > LINE_TEXTS)
-    spread = spread.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where("texts > limit")
     spread = spread.select(F.col("host").alias("of"), F.col("key").alias("common"), "first")
     found = own.join(spread, F.col("host").eqNullSafe(F.col("of")) & (F.col("key") == F.col("common")) & ~F.col("doc_id").eqNullSafe(F.col("first")))
     found = found.groupBy("doc_id", "content", "key").agg(F.max("chars").alias("chars"))

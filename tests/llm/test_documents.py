@@ -102,6 +102,14 @@ def test_line_rules(spark):
     assert not judged[29].kept
 
 
+def test_common_lines_do_not_depend_on_the_size_of_the_host(spark):
+    # Made up: 21 pages share a footer, 20 another one, on a host of 30,000 pages.
+    footer = F.when(F.col("id") < 21, "\nfooter").when(F.col("id") < 41, "\nrare footer").otherwise("")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("page "), "id", footer).alias("text"), F.lit("h").alias("source"))
+    found = {r.doc_id: r.lost_chars for r in line_quality.common_lines(docs, "source").collect()}
+    assert found == dict.fromkeys(range(1, 21), len("footer"))
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     # Made-up personal data.
     data = [
