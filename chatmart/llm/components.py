@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows as Parquet to a new folder in the shared one and go on from there.
+
+    Unlike a checkpoint, later steps read only the columns that they need.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node that each node can reach, as (node, component).
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chatmart.llm.bpe import decode_ids, encode_texts
 from chatmart.llm.decontaminate import find_leaks
+from chatmart.llm.exact_copies import mark_copies
 from chatmart.llm.interpolation import score_texts
 from chatmart.llm.language import label_languages
 from chatmart.llm.licenses import scan_licenses
@@ -90,3 +91,9 @@ def private_data_surrogates(spark: SparkSession, tables_dir: str, key: str | Non
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_private_data(docs, key or os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the newest document with the same text, which stays, and the size of their group."""
+    marked = mark_copies(_table(spark, tables_dir, "documents"), keep="largest")
+    return marked.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
