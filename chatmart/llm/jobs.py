@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatmart.llm.bpe import decode_ids, encode_texts
 from chatmart.llm.decontaminate import find_leaks
 from chatmart.llm.exact_copies import mark_copies
+from chatmart.llm.hard_negatives import mine_negatives
 from chatmart.llm.interpolation import score_texts
 from chatmart.llm.language import label_languages
 from chatmart.llm.licenses import scan_licenses
@@ -97,3 +98,10 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the newest document with the same text, which stays, and the size of their group."""
     marked = mark_copies(_table(spark, tables_dir, "documents"), keep="largest")
     return marked.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh one carries the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return mine_negatives(vectors, F.col("id") % 100 == 0, scale=256)
