@@ -13,6 +13,7 @@ from chatmart.llm.exact_copies import mark_copies
 from chatmart.llm.hard_negatives import mine_negatives
 from chatmart.llm.interpolation import score_texts
 from chatmart.llm.language import label_languages
+from chatmart.llm.lexical_search import search_documents
 from chatmart.llm.licenses import scan_licenses
 from chatmart.llm.line_quality import judge_documents
 from chatmart.llm.ngram_join import similar_documents
@@ -105,3 +106,8 @@ def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
     return mine_negatives(vectors, F.col("id") % 100 == 0, scale=256)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -48,17 +48,20 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         row += len(chunk)
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, between: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each text's bounds among them (one more than texts).
 
-    `lower` folds A-Z to a-z first; other letters keep their case.
+    `lower` folds A-Z to a-z first; other letters keep their case. The bytes `between` end
+    words too.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     first, last = int(offsets[0]), int(offsets[-1])
     if first == last:
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
-    values = (_LOWER_BYTE if lower else _BYTE)[data]
+    table = (_LOWER_BYTE if lower else _BYTE).copy()
+    table[list(between)] = 0
+    values = table[data]
     filled = values != 0
     begins = filled.copy()
     begins[1:] &= ~filled[:-1]
