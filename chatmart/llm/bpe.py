@@ -31,9 +31,16 @@ from pyspark.sql import functions as F
 #: Splits text into the pieces that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
-#: States and encoded pieces that a worker keeps before it starts afresh.
-MAX_STATES = 400_000
-MAX_PIECES = 400_000
+#: States, pairs of tokens and encoded pieces that a worker keeps before it starts afresh. They
+#: take about 400, 150 and 200 bytes each.
+MAX_STATES = 150_000
+MAX_PAIRS = 250_000
+MAX_PIECES = 300_000
+#: Longer pieces aren't kept.
+PIECE_CHARS = 64
+#: Places for marks of moves that were made once, and the number of states that aren't kept.
+MADE_ONCE = 4_194_301
+NOT_KEPT = -256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -84,6 +91,7 @@ class Transducer:
         self.states = {}
         # What a state's number plus a byte emits, and the state after it. Numbers are 256 apart.
         self.moves: dict[int, tuple[tuple[int, ...], _State]] = {}
+        self.made_once = bytearray(MADE_ONCE)
 
     def _outer_parts(self, token: int) -> tuple[list[bytes], list[bytes]]:
         """How the first and the last part of a token grow while it is merged."""
@@ -147,15 +155,22 @@ class Transducer:
             last = sure[-1]
             still_open = [(node, before[len(sure) :]) for node, before in still_open]
         key = tuple(still_open), last
+        number = state.number + byte
+        if number < 0 or not self.made_once[number % MADE_ONCE] or len(self.states) >= MAX_STATES:
+            # Most moves are made a single time, so they are kept from the second time on.
+            self.made_once[number % MADE_ONCE] = 1
+            return sure, _State(*key, NOT_KEPT)
         following = self.states.get(key)
         if following is None:
             following = self.states[key] = _State(*key, 256 * len(self.states) + 256)
-        move = self.moves[state.number + byte] = sure, following
+        move = self.moves[number] = sure, following
         return move
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self.states) > MAX_STATES:
+        if len(self.states) >= MAX_STATES:
             self._reset()
+        if len(self.apart) >= MAX_PAIRS:
+            self.apart.clear()
         tokens: list[int] = []
         state, moves = self.start, self.moves
         for byte in piece:
@@ -175,7 +190,9 @@ class _Pieces(dict):
         if len(self) >= MAX_PIECES:
             self.clear()
         ids = self.transducer.encode(piece.encode())
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= PIECE_CHARS:
+            self[piece] = packed
         return packed
 
 

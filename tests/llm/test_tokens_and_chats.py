@@ -26,6 +26,19 @@ def test_tokens_equal_those_of_a_public_library(spark):
         assert row.decoded == (row.text or "")
 
 
+def test_tokens_stay_the_same_when_caches_are_full(monkeypatch):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    chance = random.Random(6)
+    words = ["".join(chance.choices("etaoin shrdlu", k=chance.randint(1, 90))) for _ in range(400)]
+    large = bpe._Pieces(ranks)
+    expected = [large[word] for word in words * 3]
+    for limit in ("MAX_STATES", "MAX_PAIRS", "MAX_PIECES"):
+        monkeypatch.setattr(bpe, limit, 50)
+    small = bpe._Pieces(ranks)
+    assert [small[word] for word in words * 3] == expected
+    assert len(small) <= 50 and len(small.transducer.states) <= 50
+
+
 def test_broken_characters_decode_across_tokens():
     stream = bpe.StreamDecoder({0: b"\xf0\x9f", 1: b"\x91\xa9", 2: b"x"})
     assert [stream.feed([0]), stream.feed([1, 2]), stream.feed([0]), stream.close()] == ["", "👩x", "", "�"]
