@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def surrogate_key() -> str:
+    """The secret in SURROGATE_KEY; without it a random one, so surrogates agree within one run only."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words removed as repeats of earlier passages, and a digest of the rest."""
     kept = remove_repeats(_table(spark, tables_dir, "documents"))
@@ -89,10 +95,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data_surrogates(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """All documents with personal data and secrets replaced.
 
-    `key` defaults to the environment variable SURROGATE_KEY, and to a fixed word without it.
+    `key` defaults to the environment variable SURROGATE_KEY, and to a new random one without it.
     """
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return replace_private_data(docs, key or os.environ.get("SURROGATE_KEY", "surrogates"))
+    return replace_private_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), key or surrogate_key())
 
 
 def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

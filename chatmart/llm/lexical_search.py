@@ -35,13 +35,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatmart.llm.components import stored
-from chatmart.llm.words import text_slices, word_hashes
+from chatmart.llm.words import text_slices, word_counts, word_hashes
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Characters between terms.
 BETWEEN = bytes(x for x in range(128) if not chr(x).isalnum())
 
 #: A block ends at so many documents or bytes of text.
-BLOCK_DOCS, BLOCK_BYTES = 8192, 32_000_000
+BLOCK_DOCS, BLOCK_BYTES = 4096, 16_000_000
 #: Text of the items that are searched in one pass over the index.
 PASS_BYTES = 8_000_000
 #: Ranges of documents that are halved at a time.
@@ -104,9 +104,14 @@ def _postings(texts: pa.Array, first: int) -> tuple[tuple[np.ndarray, np.ndarray
 def build_index(docs: DataFrame) -> tuple[DataFrame, int]:
     """Index of all documents (doc_id, text) as stored rows, one for each block, and their number N."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    n = F.regexp_count("text", F.lit(TERM))
-    total = docs.select(n.alias("n")).where("n > 0").agg(F.count("*").alias("docs"), F.sum("n").alias("terms")).first()
-    n_docs, n_terms = total.docs, total.terms or 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.concatenate([np.zeros(0, np.int64), *(word_counts(texts, BETWEEN) for _, texts in text_slices(batch["text"]))])
+            yield pa.RecordBatch.from_pylist([{"docs": int((lengths > 0).sum()), "terms": int(lengths.sum())}])
+
+    total = docs.select("text").mapInArrow(count, "docs long, terms long").agg(F.sum("docs").alias("docs"), F.sum("terms").alias("terms")).first()
+    n_docs, n_terms = total.docs or 0, total.terms or 0
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, postings, lengths, size = [], [], [], 0

@@ -48,35 +48,61 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         row += len(chunk)
 
 
-def word_hashes(texts: pa.Array, lower: bool = False, between: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each text's bounds among them (one more than texts).
-
-    `lower` folds A-Z to a-z first; other letters keep their case. The bytes `between` end
-    words too.
-    """
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts in a row, and each text's bounds in it."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    first, last = int(offsets[0]), int(offsets[-1])
-    if first == last:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
+    if offsets[0] == offsets[-1]:
+        return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _table(lower: bool, between: bytes) -> np.ndarray:
+    """A number for each byte, 0 for those that end words."""
     table = (_LOWER_BYTE if lower else _BYTE).copy()
     table[list(between)] = 0
-    values = table[data]
-    filled = values != 0
+    return table
+
+
+def _word_starts(filled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     begins = filled.copy()
     begins[1:] &= ~filled[:-1]
-    inner = offsets[(offsets > first) & (offsets < last)] - first
+    inner = offsets[(offsets > 0) & (offsets < len(filled))]
     begins[inner] = filled[inner]
-    starts = np.flatnonzero(begins)
-    if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    lengths = np.diff(starts, append=len(data))
+    return np.flatnonzero(begins)
+
+
+def word_counts(texts: pa.Array, between: bytes = b"") -> np.ndarray:
+    """The number of words in each text; takes the same `between` as word_hashes."""
+    data, offsets = _bytes(texts)
+    return np.diff(np.searchsorted(_word_starts((_table(False, between) != 0)[data], offsets), offsets))
+
+
+def _hashed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the words that begin at `starts`, from the numbers of their bytes."""
+    lengths = np.diff(starts, append=len(values))
     powers = np.full(int(lengths.max()), _STEP)
     powers[0] = 1
     powers = np.cumprod(powers, dtype=np.uint64)
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    hashes = np.add.reduceat(values[starts[0] :] * powers[place], starts - starts[0])
-    return mix(hashes), np.searchsorted(starts, offsets - first)
+    return mix(np.add.reduceat(values * powers[np.arange(len(values)) - np.repeat(starts, lengths)], starts))
+
+
+def word_hashes(texts: pa.Array, lower: bool = False, between: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and each text's bounds among them (one more than texts).
+
+    `lower` folds A-Z to a-z first; other letters keep their case. The bytes `between` end
+    words too.
+    """
+    data, offsets = _bytes(texts)
+    table = _table(lower, between)
+    starts = _word_starts((table != 0)[data], offsets)
+    ends = np.append(starts[1:], len(data))
+    hashes, at = [np.empty(0, np.uint64)], 0
+    while at < len(starts):
+        # A very long text takes several turns, so the working memory stays the same.
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, "right")))
+        hashes.append(_hashed(table[data[starts[at] : ends[to - 1]]], starts[at:to] - starts[at]))
+        at = to
+    return np.concatenate(hashes), np.searchsorted(starts, offsets)
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -11,8 +11,9 @@ import pytest
 
 from chatmart.llm import lexical_search
 from chatmart.llm.exact_copies import UPPER
-from chatmart.llm.lexical_search import TERM, search_documents
+from chatmart.llm.lexical_search import search_documents
 
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 FOLD = str.maketrans(UPPER, UPPER.lower())
 DOCS = "doc_id long, text string, score string, item_id string"
 ITEMS = "item_id string, text string, rank string"
@@ -47,7 +48,7 @@ def by_all_documents(docs: list[tuple], items: list[tuple], k: int) -> list[tupl
     return sorted(found)
 
 
-@pytest.mark.parametrize(("block", "partitions"), [(8192, 1), (50, 3), (1, 2)])
+@pytest.mark.parametrize(("block", "partitions"), [(4096, 1), (50, 3), (1, 2)])
 def test_equal_to_scores_of_all_documents(spark, monkeypatch, block, partitions):
     monkeypatch.setattr(lexical_search, "BLOCK_DOCS", block)
     monkeypatch.setattr(lexical_search, "PASS_BYTES", 400)
