@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatmart.llm.bpe import encode_texts
 from chatmart.llm.components import shared_folder
 from chatmart.llm.decontaminate import find_leaks
+from chatmart.llm.jobs import surrogate_key
 from chatmart.llm.line_quality import clean_documents
 from chatmart.llm.ngram_join import similar_documents
 from chatmart.llm.surrogates import replace_private_data
@@ -39,7 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data and secrets by surrogates."""
-    replaced = replace_private_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+    replaced = replace_private_data(docs, surrogate_key())
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
