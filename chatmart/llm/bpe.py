@@ -3,9 +3,9 @@
 The merges of a vocabulary are compiled into a transducer that reads a piece of text byte by
 byte. A state holds, for each place where a longer token may still begin, the tokens up to
 that place; whatever all of these agree on is emitted, so output lags by one longest token
-at most. States are determinised when a text first reaches them, and kept. Decoding runs
-tokens through a UTF-8 state machine that carries an unfinished character from one token to
-the next.
+at most. A state is determinised and kept when texts reach it for the second time; before that
+the rest of the piece follows all open places side by side. Decoding runs tokens through a
+UTF-8 state machine that carries an unfinished character from one token to the next.
 
 Defined results: NULL and empty texts have no tokens and decode to an empty text. Byte
 sequences that are not UTF-8 decode to U+FFFD. Special tokens are never produced.
@@ -32,15 +32,14 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
 #: States, pairs of tokens and encoded pieces that a worker keeps before it starts afresh. They
-#: take about 400, 150 and 200 bytes each.
-MAX_STATES = 150_000
+#: take about 800, 100 and 200 bytes each.
+MAX_STATES = 100_000
 MAX_PAIRS = 250_000
 MAX_PIECES = 300_000
 #: Longer pieces aren't kept.
 PIECE_CHARS = 64
-#: Places for marks of moves that were made once, and the number of states that aren't kept.
+#: Places for marks of moves that were made once.
 MADE_ONCE = 4_194_301
-NOT_KEPT = -256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -82,7 +81,7 @@ class Transducer:
                 branches = self.below[at]
             branches[token[-1]] = branches.get(token[-1], (0, None))[0], rank
         self.edges: dict[int, tuple[list[bytes], list[bytes]]] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.states: dict[tuple, _State] = {}
         self._reset()
 
@@ -110,8 +109,16 @@ class Transducer:
             self.edges[token] = firsts, lasts
         return self.edges[token]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def _stay_apart(self, left: int | None, right: int) -> bool:
         """Whether no merge joins two tokens across the place where they meet."""
+        if left is None:
+            return True
+        apart = self.apart.get(left * self.never + right)
+        if apart is None:
+            apart = self.apart[left * self.never + right] = self._never_join(left, right)
+        return apart
+
+    def _never_join(self, left: int, right: int) -> bool:
         ends, begins = self._outer_parts(left)[1], self._outer_parts(right)[0]
         i = j = 0
         while True:
@@ -135,11 +142,7 @@ class Transducer:
                 continue
             at, token = found
             if path is None and token is not None:
-                last = before[-1] if before else state.last
-                apart = last is None or self.apart.get((last, token))
-                if apart is None:
-                    apart = self.apart[last, token] = self._stay_apart(last, token)
-                if apart:
+                if self._stay_apart(before[-1] if before else state.last, token):
                     path = (*before, token)
             if at:
                 still_open.append((at, before))
@@ -155,26 +158,60 @@ class Transducer:
             last = sure[-1]
             still_open = [(node, before[len(sure) :]) for node, before in still_open]
         key = tuple(still_open), last
-        number = state.number + byte
-        if number < 0 or not self.made_once[number % MADE_ONCE] or len(self.states) >= MAX_STATES:
-            # Most moves are made a single time, so they are kept from the second time on.
-            self.made_once[number % MADE_ONCE] = 1
-            return sure, _State(*key, NOT_KEPT)
         following = self.states.get(key)
         if following is None:
             following = self.states[key] = _State(*key, 256 * len(self.states) + 256)
-        move = self.moves[number] = sure, following
+        move = self.moves[state.number + byte] = sure, following
         return move
 
+    def _follow(self, state: _State, rest: bytes) -> list[int]:
+        """The tokens that are still to come when `rest` is read from `state` to its end."""
+        # For each place where a token may begin: the token before it, and where that one begins.
+        lasts = [before[-1] if before else state.last for _, before in state.open]
+        begins = list(range(-len(lasts), 0))
+        open_ = [(node, place) for place, (node, _) in enumerate(state.open)]
+        below, apart, never = self.below, self.apart, self.never
+        for byte in rest:
+            still_open, ended = [], False
+            for node, place in open_:
+                found = below[node].get(byte)
+                if found is None:
+                    continue
+                at, token = found
+                if not ended and token is not None:
+                    last = lasts[place]
+                    if last is None or apart.get(last * never + token) or self._stay_apart(last, token):
+                        lasts.append(token)
+                        begins.append(place)
+                        ended = True
+                if at:
+                    still_open.append((at, place))
+            if not ended:
+                raise ValueError("the ranks are not those of a byte-level BPE vocabulary")
+            still_open.append((0, len(lasts) - 1))
+            open_ = still_open
+        tokens, place = [], len(lasts) - 1
+        while begins[place] >= 0:
+            tokens.append(lasts[place])
+            place = begins[place]
+        return [*state.open[place][1], *reversed(tokens)]
+
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) >= MAX_STATES:
             self._reset()
         if len(self.apart) >= MAX_PAIRS:
             self.apart.clear()
         tokens: list[int] = []
-        state, moves = self.start, self.moves
-        for byte in piece:
-            sure, state = moves.get(state.number + byte) or self._move(state, byte)
+        state, moves, made_once = self.start, self.moves, self.made_once
+        for at, byte in enumerate(piece):
+            move = moves.get(state.number + byte)
+            if move is None:
+                mark = (state.number + byte) % MADE_ONCE
+                if not made_once[mark] or len(self.states) >= MAX_STATES:
+                    made_once[mark] = 1
+                    return tokens + self._follow(state, piece[at:])
+                move = self._move(state, byte)
+            sure, state = move
             if sure:
                 tokens += sure
         return [*tokens, *state.open[-1][1]]
@@ -196,38 +233,17 @@ class _Pieces(dict):
         return packed
 
 
-class _Unfinished(dict):
-    """A state of the UTF-8 machine: what each next token yields, and the state after it."""
-
-    def __init__(self, rest: bytes, tokens: dict[int, bytes], states: dict[bytes, _Unfinished]) -> None:
-        self.rest, self.tokens, self.states = rest, tokens, states
-        states[rest] = self
-
-    def __missing__(self, token: int) -> tuple[str, _Unfinished]:
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        text = machine.decode(self.rest + self.tokens[token])
-        rest = machine.getstate()[0]
-        found = self[token] = text, self.states.get(rest) or _Unfinished(rest, self.tokens, self.states)
-        return found
-
-
 class StreamDecoder:
     """Decodes token ids as they arrive; `close` gives what an unfinished character leaves."""
 
-    def __init__(self, tokens: dict[int, bytes], states: dict[bytes, _Unfinished] | None = None) -> None:
-        states = {} if states is None else states
-        self.state = states.get(b"") or _Unfinished(b"", tokens, states)
+    def __init__(self, tokens: dict[int, bytes]) -> None:
+        self.tokens, self.machine = tokens, codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: list[int]) -> str:
-        state, texts = self.state, []
-        for token in ids:
-            text, state = state[token]
-            texts.append(text)
-        self.state = state
-        return "".join(texts)
+        return self.machine.decode(b"".join(map(self.tokens.__getitem__, ids)))
 
     def close(self) -> str:
-        return self.state.rest.decode("utf-8", "replace")
+        return self.machine.decode(b"", final=True)
 
 
 @contextmanager
@@ -248,8 +264,8 @@ def _encoder(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> tuple[_Piece
 
 
 @lru_cache(maxsize=2)
-def _decoder(ranks: tuple[tuple[bytes, int], ...]) -> tuple[dict[int, bytes], dict[bytes, _Unfinished]]:
-    return {rank: token for token, rank in ranks}, {}
+def _tokens(ranks: tuple[tuple[bytes, int], ...]) -> dict[int, bytes]:
+    return {rank: token for token, rank in ranks}
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, column: str = "text", to: str = "ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -271,10 +287,10 @@ def decode_ids(docs: DataFrame, ranks_path: str, column: str = "ids", to: str =
 
     @F.pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:
-        tokens, states = _decoder(ranks)
+        tokens = _tokens(ranks)
 
         def text(ids: bytes | None) -> str:
-            stream = StreamDecoder(tokens, states)
+            stream = StreamDecoder(tokens)
             return stream.feed(np.frombuffer(ids or b"", "<u4").tolist()) + stream.close()
 
         return packed.map(text)
