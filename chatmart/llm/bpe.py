@@ -3,8 +3,7 @@
 The merges of a vocabulary are compiled into a transducer that reads a piece of text byte by
 byte. A state holds, for each place where a longer token may still begin, the tokens up to
 that place; whatever all of these agree on is emitted, so output lags by one longest token
-at most. A state is determinised and kept when texts reach it for the second time; before that
-the rest of the piece follows all open places side by side. Decoding runs tokens through a
+at most. A state is determinised and kept once texts have reached it a few times; before that the rest of the piece follows all open places side by side. Decoding runs tokens through a
 UTF-8 state machine that carries an unfinished character from one token to the next.
 
 Defined results: NULL and empty texts have no tokens and decode to an empty text. Byte
@@ -35,11 +34,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space
 #: take about 800, 100 and 200 bytes each.
 MAX_STATES = 100_000
 MAX_PAIRS = 250_000
-MAX_PIECES = 300_000
+MAX_PIECES = 400_000
 #: Longer pieces aren't kept.
 PIECE_CHARS = 64
-#: Places for marks of moves that were made once.
-MADE_ONCE = 4_194_301
+#: How often a move is wanted before it is kept, and places to count this.
+KEPT_AFTER = 4
+WANTED = 4_194_301
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -90,7 +90,7 @@ class Transducer:
         self.states = {}
         # What a state's number plus a byte emits, and the state after it. Numbers are 256 apart.
         self.moves: dict[int, tuple[tuple[int, ...], _State]] = {}
-        self.made_once = bytearray(MADE_ONCE)
+        self.wanted = bytearray(WANTED)
 
     def _outer_parts(self, token: int) -> tuple[list[bytes], list[bytes]]:
         """How the first and the last part of a token grow while it is merged."""
@@ -202,13 +202,13 @@ class Transducer:
         if len(self.apart) >= MAX_PAIRS:
             self.apart.clear()
         tokens: list[int] = []
-        state, moves, made_once = self.start, self.moves, self.made_once
+        state, moves, wanted = self.start, self.moves, self.wanted
         for at, byte in enumerate(piece):
             move = moves.get(state.number + byte)
             if move is None:
-                mark = (state.number + byte) % MADE_ONCE
-                if not made_once[mark] or len(self.states) >= MAX_STATES:
-                    made_once[mark] = 1
+                mark = (state.number + byte) % WANTED
+                if wanted[mark] < KEPT_AFTER or len(self.states) >= MAX_STATES:
+                    wanted[mark] = min(wanted[mark] + 1, KEPT_AFTER)
                     return tokens + self._follow(state, piece[at:])
                 move = self._move(state, byte)
             sure, state = move
