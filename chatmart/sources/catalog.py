@@ -48,9 +48,10 @@ def store_table(
 ) -> DataFrame:
     """Store ``df`` as the named Parquet table under ``location``, replacing it in full.
 
-    Each call writes a folder of its own. Only when that is complete does the name
-    move to it, so a failed write leaves the earlier table as it was, and ``df``
-    may be computed from the table it replaces. Earlier folders are kept.
+    Each call writes a folder of its own. When that is complete, one step in the
+    catalog points the name at it, so a stop at any time leaves a whole table, and
+    ``df`` may be computed from the table it replaces. Only a change of columns
+    takes the table out of the catalog first. Earlier folders are kept.
     """
     spark = df.sparkSession
     path = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
@@ -58,17 +59,34 @@ def store_table(
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     if "." in name:
         ensure_database(spark, name.split(".")[0])
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    staged = f"{name}_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE TABLE {staged} ({columns}) USING parquet {partitions} LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {staged} RECOVER PARTITIONS")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    partition_by = list(partition_by or [])
+    columns = [(f.name, f.dataType.simpleString()) for f in df.schema]
+    if spark.catalog.tableExists(name):
+        stored = spark.catalog.listColumns(name)
+        if {(c.name, c.dataType) for c in stored} == set(columns) and [c.name for c in stored if c.isPartition] == partition_by:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    _create_table(spark, name, columns, partition_by, path)
     return spark.table(name)
 
 
+#: With this off, a table has whatever partitions its folder holds, so they change together with it.
+LISTED_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
+def _create_table(spark: SparkSession, name: str, columns: list[tuple[str, str]], partition_by: list[str], path: str) -> None:
+    types = ", ".join(f"`{column}` {kind}" for column, kind in columns)
+    partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    before = spark.conf.get(LISTED_PARTITIONS)
+    spark.conf.set(LISTED_PARTITIONS, "false")
+    try:
+        spark.sql(f"CREATE TABLE {name} ({types}) USING parquet {partitions} LOCATION '{path}'")
+    finally:
+        spark.conf.set(LISTED_PARTITIONS, before)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that holds the current files of a stored table."""
     return spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first().data_type
@@ -77,8 +95,8 @@ def table_location(spark: SparkSession, name: str) -> str:
 def replace_partitions(df: DataFrame, name: str, location: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions of the stored table that ``df`` holds rows for.
 
-    Other partitions are left untouched, and new ones are added to the catalog.
-    Creates the table under ``location`` if it does not exist yet.
+    Other partitions are left untouched. Creates the table under ``location`` if it
+    does not exist yet.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
@@ -91,7 +109,6 @@ def replace_partitions(df: DataFrame, name: str, location: str, partition_by: li
         .partitionBy(*partition_by)
         .parquet(table_location(spark, name))
     )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
