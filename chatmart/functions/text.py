@@ -19,6 +19,9 @@ UNICODE_SPACE = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
+# One character with the Unicode property White_Space.
+WHITE_SPACE = "\\p{IsWhite_Space}"
+
 # A whole value that is empty or only space, tab, LF, FF and CR.
 BLANK = "\\A[ \\t\\n\\f\\r]*\\z"
 

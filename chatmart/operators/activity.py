@@ -283,3 +283,19 @@ def holiday_vs_workday_activity(fact_chat: DataFrame, dim_date: DataFrame) -> Da
         F.count_if(holiday).cast("long").alias("n_holiday"),
         F.count_if(~inside).cast("long").alias("n_outside"),
     )
+
+
+def member_retention_cohorts(chats: DataFrame, calendar: DataFrame) -> DataFrame:
+    """How many members of each monthly cohort are active in their first and later months.
+
+    A member belongs to the month of their first message on a calendar day; other days are
+    stray stamps and count for nothing. One row per cohort and month with an active member.
+    """
+    days = F.broadcast(calendar.select(F.col("date").alias("_day")))
+    on_calendar = chats.where("sender IS NOT NULL").join(days, F.to_date("timestamp") == F.col("_day"), "left_semi")
+    months = on_calendar.select("sender", F.trunc(F.to_date("timestamp"), "month").alias("month")).distinct()
+    first = months.groupBy("sender").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = months.join(first, "sender").groupBy("cohort_month", since).agg(F.count("*").alias("n_active"))
+    sizes = F.broadcast(active.where("months_since = 0").select("cohort_month", F.col("n_active").alias("cohort_size")))
+    return active.join(sizes, "cohort_month").select("cohort_month", "months_since", "n_active", "cohort_size", (F.col("n_active") / F.col("cohort_size")).alias("retention"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmart.operators import activity, approximate, clustering, graph, similarity, topics
+from chatmart.operators import activity, approximate, clustering, graph, questions, sharing, similarity, topics
 from chatmart.operators import dimensions as dims
 from chatmart.operators.facts import fact_chat as build_fact_chat
 from chatmart.operators.facts import tokenize_messages
@@ -138,3 +138,18 @@ def reply_graph_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members scored by PageRank over who replies to whom."""
     ensure_checkpoint_dir(spark)
     return graph.reply_graph_influence(_chats(spark, tables_dir))
+
+
+def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions that no other member followed up within thirty minutes."""
+    return questions.unanswered_questions(_chats(spark, tables_dir))
+
+
+def member_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohorts of members and how many of them stay active."""
+    return activity.member_retention_cohorts(_chats(spark, tables_dir), tables.landing_calendar(spark, tables_dir))
+
+
+def shared_links_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links that members share."""
+    return sharing.shared_links(_chats(spark, tables_dir))

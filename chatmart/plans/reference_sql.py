@@ -719,9 +719,7 @@ SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures
 """
 )
 
-MERGE_OVERLAPPING_EXPORTS_SQL = (
-    _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE
-    + r""",
+MERGED_CHATS_CTE = r"""
 e AS (SELECT timestamp, sender, message, count(*) AS n FROM chat_messages GROUP BY ALL),
 i AS (SELECT timestamp, sender, message, count(*) AS n FROM seed GROUP BY ALL),
 m AS (
@@ -730,10 +728,81 @@ m AS (
   FROM e FULL JOIN i ON e.timestamp IS NOT DISTINCT FROM i.timestamp
                     AND e.sender IS NOT DISTINCT FROM i.sender
                     AND e.message IS NOT DISTINCT FROM i.message
+),
+merged AS (SELECT timestamp, sender, message FROM m, range(n) t(k))
+"""
+
+MERGE_OVERLAPPING_EXPORTS_SQL = _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE + "," + MERGED_CHATS_CTE + " SELECT * FROM merged"
+
+INCREMENTAL_WAREHOUSE_RUN_SQL = (
+    _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE + "," + MERGED_CHATS_CTE + "," + WORDS_CTE.replace("chat_messages", "merged")
+    + r""",
+before AS (
+  SELECT d.date, count(*) AS n FROM chat_messages c LEFT JOIN landing_calendar d ON CAST(c.timestamp AS DATE) = d.date GROUP BY ALL
+),
+after AS (
+  SELECT d.date, count(*) AS n FROM merged c LEFT JOIN landing_calendar d ON CAST(c.timestamp AS DATE) = d.date GROUP BY ALL
+),
+counted AS (SELECT d.date, count(*) AS n FROM words w LEFT JOIN landing_calendar d ON w.date = d.date GROUP BY ALL)
+SELECT a.date, coalesce(b.n, 0) AS messages_before, a.n - coalesce(b.n, 0) AS messages_added, coalesce(w.n, 0) AS total_words
+FROM after a LEFT JOIN before b ON a.date IS NOT DISTINCT FROM b.date
+LEFT JOIN counted w ON a.date IS NOT DISTINCT FROM w.date
+WHERE a.n > coalesce(b.n, 0)
+"""
 )
-SELECT timestamp, sender, message FROM m, range(n) t(k)
+
+WHITE_SPACE = r"\t\n\v\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+UNANSWERED_QUESTIONS_SQL = rf"""
+WITH q AS (
+  SELECT DISTINCT timestamp, sender, message FROM chat_messages
+  WHERE sender IS NOT NULL AND regexp_matches(message, '\?([{WHITE_SPACE}]|$)')
+),
+s AS (SELECT timestamp, min(sender) AS low, max(sender) AS high FROM chat_messages WHERE sender IS NOT NULL GROUP BY ALL),
+n AS (
+  SELECT q.timestamp, q.sender, q.message, min(s.timestamp) AS next_other
+  FROM q LEFT JOIN s ON s.timestamp > q.timestamp AND (s.low <> q.sender OR s.high <> q.sender)
+  GROUP BY ALL
+)
+SELECT * FROM n WHERE next_other IS NULL OR next_other > timestamp + INTERVAL 30 MINUTE
+"""
+
+MEMBER_RETENTION_COHORTS_SQL = r"""
+WITH a AS (
+  SELECT DISTINCT sender, CAST(date_trunc('month', timestamp) AS DATE) AS month
+  FROM chat_messages WHERE sender IS NOT NULL AND CAST(timestamp AS DATE) IN (SELECT date FROM landing_calendar)
+),
+f AS (SELECT sender, min(month) AS cohort_month FROM a GROUP BY ALL),
+z AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since, count(*) AS n_active,
+       cohort_size, count(*) / cohort_size AS retention
+FROM a JOIN f USING (sender) JOIN z USING (cohort_month) GROUP BY cohort_month, month, cohort_size
 """
+
+SHARED_LINKS_REPORT_SQL = rf"""
+WITH w AS (
+  SELECT timestamp, sender, unnest(regexp_split_to_array(message, '[{WHITE_SPACE}]+')) AS word FROM chat_messages
+),
+l AS (
+  SELECT timestamp, sender, regexp_replace(regexp_replace(word, '^[(\[<"'']+', ''), '[.,;:!?)\]>"'']+$', '') AS link FROM w
 )
+SELECT link, lower(regexp_extract(link, '^(?i:https?://)?([^/?#]*)', 1)) AS site, count(*) AS n_shares,
+       count(DISTINCT sender) AS n_senders, min(timestamp) AS first_shared
+FROM l WHERE regexp_matches(link, '^(?i:https?://|www\.).', 's') GROUP BY link
+"""
+
+HOLIDAY_LIST_UPDATE_SQL = r"""
+WITH h AS (
+  SELECT date, string_agg(holiday, '; ' ORDER BY holiday) AS holiday
+  FROM (SELECT DISTINCT date, holiday FROM public_holidays WHERE holiday IS NOT NULL) GROUP BY date
+),
+m AS (SELECT CAST(timestamp AS DATE) AS date, count(*) AS n FROM chat_messages GROUP BY ALL)
+SELECT c.date, c.holiday AS old_holiday, h.holiday AS new_holiday,
+       c.day_name NOT IN ('Saturday', 'Sunday') AND (c.holiday IS NULL) <> (h.holiday IS NULL) AS working_day_changed,
+       coalesce(m.n, 0) AS n_messages
+FROM landing_calendar c LEFT JOIN h USING (date) LEFT JOIN m USING (date)
+WHERE c.holiday IS DISTINCT FROM h.holiday
+"""
 
 FULL_REFRESH_RUN_SQL = (
     _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE
@@ -791,6 +860,8 @@ STORAGE_SQL = {
     "build_warehouse": BUILD_WAREHOUSE_SQL,
     "warehouse_test_suite": WAREHOUSE_TEST_SUITE_SQL,
     "merge_overlapping_exports": MERGE_OVERLAPPING_EXPORTS_SQL,
+    "incremental_warehouse_run": INCREMENTAL_WAREHOUSE_RUN_SQL,
+    "holiday_list_update": HOLIDAY_LIST_UPDATE_SQL,
     "full_refresh_run": FULL_REFRESH_RUN_SQL,
     "stream_export_ingest": EXPORT_TO_CHAT_SEED_SQL,
     "stream_member_daily_counts": STREAM_MEMBER_DAILY_COUNTS_SQL,
@@ -825,4 +896,7 @@ def reference_sql() -> dict[str, str]:
         **INGEST_SQL,
         **ANALYSIS_SQL,
         **STORAGE_SQL,
+        "unanswered_questions": UNANSWERED_QUESTIONS_SQL,
+        "member_retention_cohorts": MEMBER_RETENTION_COHORTS_SQL,
+        "shared_links_report": SHARED_LINKS_REPORT_SQL,
     }

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmart import schemas
 from chatmart.operators import dimensions as dims
-from chatmart.operators import facts, quality, reports
+from chatmart.operators import facts, quality, reports, sharing
 from chatmart.operators.ingest import parse_chats
 from chatmart.sources import csv_landing, tables
 from chatmart.sources.catalog import ensure_checkpoint_dir, publish_view, store_table, work_location
@@ -222,3 +225,56 @@ def merge_into_stored_chats(spark: SparkSession, incoming: DataFrame, name: str,
         existing = spark.createDataFrame([], incoming.select("timestamp", "sender", "message").schema)
     merged = merge_chats(existing, incoming).checkpoint(eager=True)
     return store_table(merged, name, location)
+
+
+def kept_secret(spark: SparkSession, name: str) -> str:
+    """A random secret in the shared work folder, made on first use and the same ever after."""
+    path = work_location(spark, "secrets", name)
+    spark.createDataFrame([(secrets.token_hex(32),)], "secret string").coalesce(1).write.mode("ignore").parquet(path)
+    return spark.read.schema("secret string").parquet(path).first().secret
+
+
+def shareable_chats(spark: SparkSession, tables_dir: str, key: str | None = None, location: str | None = None) -> DataFrame:
+    """Store a copy of the chats under pseudonyms and with masked texts, and return it.
+
+    `key` defaults to the environment variable PSEUDONYM_KEY, or else to a secret that is
+    kept in the shared work folder.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY") or kept_secret(spark, "pseudonyms")
+    copy = sharing.shareable_chats(tables.chats(spark, tables_dir), key)
+    return store_table(copy, "shared.chats", location or work_location(spark, "shared", "chats"))
+
+
+def update_holidays(
+    spark: SparkSession, holidays: DataFrame, chats: DataFrame, calendar: str, dim_date: str, root: str
+) -> DataFrame:
+    """Apply a corrected holiday list to the stored table `calendar`, and rebuild `dim_date` from it.
+
+    Returns each day whose holiday changed, whether it thereby became or stopped being a
+    working day, and how many messages its reports count. Reports are views over the date
+    dimension, so they follow. Applying a list again gives no rows and leaves the tables as
+    they are; after a stop, a second run finishes the first.
+    """
+    before = spark.table(calendar)
+    after = dims.tag_holidays(before.drop("holiday"), holidays).select(before.columns)
+    old, new = F.col("old_holiday"), F.col("new_holiday")
+    changed = before.select("date", "day_name", F.col("holiday").alias("old_holiday")).join(after.select("date", F.col("holiday").alias("new_holiday")), "date")
+    working = ~F.col("day_name").isin("Saturday", "Sunday") & (old.isNull() != new.isNull())
+    ensure_checkpoint_dir(spark)
+    changed = changed.where(~old.eqNullSafe(new)).select("date", "old_holiday", "new_holiday", working.alias("working_day_changed")).checkpoint()
+    if not changed.isEmpty():
+        store_table(after, calendar, f"{root}/calendar")
+    dimension = dims.dim_date(spark.table(calendar))
+    if not spark.catalog.tableExists(dim_date) or not dimension.exceptAll(spark.table(dim_date)).isEmpty():
+        store_table(dimension, dim_date, f"{root}/dim_date")
+    days = F.broadcast(changed.select(F.col("date").alias("_changed")))
+    messages = chats.join(days, F.to_date("timestamp") == F.col("_changed")).groupBy("_changed").agg(F.count("*").alias("n_messages"))
+    return changed.join(messages, F.col("date") == F.col("_changed"), "left").select(*changed.columns, F.coalesce("n_messages", F.lit(0)).alias("n_messages"))
+
+
+def holiday_list_update(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the landing calendar, then apply the caller's holiday list to it."""
+    root = root or work_location(spark, "holiday_list_update")
+    names = _table(LANDING_DB, "corrected_calendar"), _table(WAREHOUSE_DB, "corrected_dim_date")
+    store_table(tables.landing_calendar(spark, tables_dir), names[0], f"{root}/calendar")
+    return update_holidays(spark, tables.public_holidays(spark, tables_dir), tables.chats(spark, tables_dir), *names, root)
