@@ -8,7 +8,7 @@ that weigh more than the rest. Each item is therefore indexed by its rarest shin
 weight, and documents that have one of them are compared with the item exactly, at every start.
 
 Items are a query set that goes to every task, `ITEMS_PER_PASS` at a time; a larger
-benchmark takes more passes over the documents. Defined results: NULL and empty texts match
+benchmark takes more passes over the documents, one after the other, with the same result. Defined results: NULL and empty texts match
 nothing on either side; an item shorter than a shingle has its whole word sequence as one;
 repeated items are reported for each item_id; empty tables give no rows.
 """
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatmart.llm.components import stored
 from chatmart.llm.words import ngram_hashes, text_slices, word_hashes
 
 SHINGLE_WORDS = 5
@@ -36,9 +37,13 @@ SIEVE_BITS = 22
 
 
 class ItemIndex:
-    """Benchmark items by their rarest shingles."""
+    """Benchmark items by their rarest shingles.
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    `spread` has the number of items that hold each shingle, and `n_items` is the number of
+    all items with words; both default to those of `items`.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], spread: dict[int, int] | None = None, n_items: int | None = None) -> None:
         words = [(item_id, word_hashes(pa.array([text], pa.large_string()), lower=True)[0]) for item_id, text in items]
         words = [(item_id, own) for item_id, own in words if len(own)]
         self.ids = [item_id for item_id, _ in words]
@@ -47,9 +52,12 @@ class ItemIndex:
         self.length = np.array([len(own) for _, own in words], np.int64) - self.width + 1
         own = [np.unique(ngram_hashes(w, n), return_index=True, return_counts=True) for (_, w), n in zip(words, self.width.tolist(), strict=True)]
         none = [np.empty(0, np.uint64)]
-        self.shingles, number, spread = np.unique(np.concatenate(none + [x for x, _, _ in own]), return_inverse=True, return_counts=True)
-        self.weight = np.log1p(len(words) / spread)
-        self.plain = math.log1p(len(words))
+        self.shingles, number, holders = np.unique(np.concatenate(none + [x for x, _, _ in own]), return_inverse=True, return_counts=True)
+        if spread is not None:
+            holders = np.array([spread[x] for x in self.shingles.view(np.int64).tolist()], np.int64)
+        n_items = n_items or len(words)
+        self.weight = np.log1p(n_items / holders)
+        self.plain = math.log1p(n_items)
         ends = np.cumsum([len(x) for x, _, _ in own], dtype=np.int64)
         #: Each item's shingles (their numbers, ascending), where it has them first, and how often.
         self.own = [(part, first, times) for part, (_, first, times) in zip(np.split(number, ends[:-1]), own, strict=False)]
@@ -139,6 +147,20 @@ class ItemIndex:
         return low + top, float(similarity[top])
 
 
+def _item_shingles(items: DataFrame) -> DataFrame:
+    """One row for each item and distinct shingle, as `shingle`."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_slices(batch["text"]):
+                words, bounds = word_hashes(texts, lower=True)
+                parts = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True) if a < b]
+                found = [np.unique(ngram_hashes(part, min(SHINGLE_WORDS, len(part)))) for part in parts]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["shingle"])
+
+    return items.select("text").mapInArrow(shingles, "shingle long")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and benchmark items where the document contains the item.
 
@@ -160,6 +182,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, first_word long, similarity double")
 
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    indexes = (ItemIndex([tuple(row) for row in items.where(part == k).collect()]) for k in range(passes))
-    return reduce(DataFrame.unionAll, map(scan, indexes))
+    if passes == 1:
+        return scan(ItemIndex([tuple(row) for row in items.collect()]))
+    # Weights come from all items, so a pass finds what a single one would.
+    items = stored(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))), "benchmark_items")
+    spread = stored(_item_shingles(items).groupBy("shingle").agg(F.count("*").alias("n")), "benchmark_shingles")
+    n_items = items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).count()
+    found = []
+    for k in range(passes):
+        part = items.where(F.col("part") == k)
+        own = {row.shingle: row.n for row in spread.join(_item_shingles(part), "shingle", "left_semi").collect()}
+        index = ItemIndex([(row.item_id, row.text) for row in part.collect()], own, n_items)
+        found.append(stored(scan(index), "benchmark_leaks"))
+    return reduce(DataFrame.unionAll, found)

@@ -149,7 +149,7 @@ def test_leaks_are_found_with_one_edit_at_the_edge(spark, docs):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(1, 7, 3), (2, 7, 30)}
 
 
-def test_leaks_equal_a_comparison_at_every_start(spark):
+def test_leaks_equal_a_comparison_at_every_start(spark, monkeypatch):
     # Made-up items, with copies of them that miss, swap or repeat words anywhere.
     chance = random.Random(11)
     prose = lambda n: [f"v{chance.randrange(3000)}" for _ in range(n)]
@@ -180,6 +180,9 @@ def test_leaks_equal_a_comparison_at_every_start(spark):
     found = {(r.doc_id, r.item_id): r.similarity for r in decontaminate.find_leaks(docs, benchmark).collect()}
     assert len(expected) > 40
     assert found == pytest.approx(expected)
+    # Several passes give the same pairs and similarities as one.
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 3)
+    assert {(r.doc_id, r.item_id): r.similarity for r in decontaminate.find_leaks(docs, benchmark).collect()} == found
 
 
 def test_license_phrases_and_notices(spark):
