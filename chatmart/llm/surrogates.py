@@ -11,6 +11,9 @@ Names are put together from parts. Each distinct last name has one surrogate, wh
 and first name stand before it, so short and full forms still agree. First names are distinct
 among people of one last name. Both get longer with each new draw, so there are always enough.
 
+Names are found by their titles. Where a document names somebody with a title, it also loses
+the other mentions of the full and of the last name.
+
 Values are replaced through a table of distinct values, which Spark pre-aggregates, so one
 value in a third of all documents is a single row. Everything is a DataFrame expression.
 Defined results: NULL and empty texts stay as they are; all rows and other columns are kept.
@@ -32,24 +35,31 @@ KINDS = {
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
     "number": r"(?<![\d.])(?:\d{4}[ -]?){3}\d{4}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа|Κύριος|Κυρία)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ANY_KIND = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 
 #: Titles of women; all other titles are those of men.
-FEMALE = r"^(?:Mrs|Ms|Frau|Madame|Señora|Госпожа)"
+FEMALE = r"^(?:Mrs|Ms|Frau|Madame|Señora|Госпожа|Κυρία)"
 FIRST_NAMES = {
     ("latin", "female"): ["Alda", "Berta", "Clara", "Dora", "Edna", "Frida", "Gerda", "Hilda", "Irma", "Jana", "Karla", "Lena", "Mara", "Nora", "Olga", "Petra"],
     ("latin", "male"): ["Adam", "Bruno", "Carl", "David", "Emil", "Franz", "Georg", "Hugo", "Ivan", "Jonas", "Karl", "Leo", "Max", "Nils", "Otto", "Paul"],
     ("cyrillic", "female"): ["Алла", "Вера", "Галина", "Дарья", "Елена", "Зоя", "Инна", "Клара", "Лидия", "Мария", "Нина", "Ольга", "Раиса", "София", "Тамара", "Юлия"],
+    ("greek", "female"): ["Αθηνά", "Βασιλική", "Δήμητρα", "Ελένη", "Ζωή", "Θάλεια", "Ιωάννα", "Κατερίνα", "Λυδία", "Μαρία", "Νίκη", "Ξένια", "Ουρανία", "Παναγιώτα", "Σοφία", "Χριστίνα"],
+    ("greek", "male"): ["Αλέξης", "Βασίλης", "Γιώργος", "Δημήτρης", "Ευάγγελος", "Ηλίας", "Θανάσης", "Ιάσονας", "Κώστας", "Λάμπρος", "Μιχάλης", "Νίκος", "Πέτρος", "Σπύρος", "Τάσος", "Φώτης"],
     ("cyrillic", "male"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Егор", "Захар", "Иван", "Кирилл", "Леонид", "Максим", "Никита", "Олег", "Павел", "Роман", "Степан"],
 }
 SYLLABLES = {
     "latin": ["bal", "den", "fer", "gol", "hom", "kas", "lin", "mer", "nor", "pel", "rus", "sam", "tor", "vel", "wen", "zim"],
     "cyrillic": ["бал", "ден", "фер", "гол", "хом", "кас", "лин", "мер", "нор", "пел", "рус", "сам", "тор", "вел", "вен", "зим"],
+    "greek": ["μπαλ", "ντεν", "φερ", "γκολ", "χομ", "κασ", "λιν", "μερ", "νορ", "πελ", "ρουσ", "σαμ", "τορ", "βελ", "γουεν", "ζιμ"],
 }
 
 
+#: Attempts that keep to a value's format.
+IN_FORMAT = 8
+
+
 def _digits(digest: Column, at: Column | int, base: int) -> Column:
     """A number below `base` (256 at most) from two characters of a hex digest."""
     place = F.pmod(at if isinstance(at, Column) else F.lit(at), F.lit(63)) * 2 + 1
@@ -76,22 +86,26 @@ def _reshaped(text: Column, digest: Column) -> Column:
 
 
 def _surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
-    """A made-up value of any kind but names, drawn with the key and the number of the attempt."""
+    """A made-up value of any kind but names, drawn with the key and the number of the attempt.
+
+    The first attempts keep to the value's format. Later ones get longer, because a large
+    corpus may hold more values than the format has room for.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, F.lit(str(attempt))), 512)
     number = lambda i, n: _digits(digest, i, n)
     email = F.concat(_reshaped(F.regexp_extract(value, "^[^@]+", 0), digest), F.substr(digest, F.lit(1), F.lit(4)), F.lit("@example.org"))
-    address = F.concat_ws(".", F.lit("10"), number(0, 256), number(1, 256), number(2, 256))
+    # Private addresses, and then the larger range that was never given out.
+    network = F.lit("10") if attempt < IN_FORMAT // 2 else (240 + number(3, 16)).cast("string")
+    address = F.concat_ws(".", network, number(0, 256), number(1, 256), number(2, 256))
     phone = F.concat(F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-]))?", 0), _reshaped(F.regexp_replace(value, r"^\+\d{1,3}(?=[ .(-])", ""), digest))
-    # Numbers that contain 555 before the last four digits are set aside for fiction.
+    # Hardly any real number has 555 before its last four digits.
     phone = F.regexp_replace(phone, r"\d{3}(-\d{4})$", "555$1")
-    return (
-        F.when(kind == "email", email).when(kind == "ip", address).when(kind == "phone", phone)
-        .otherwise(_reshaped(value, digest))
-    )
+    made_up = F.when(kind == "email", email).when(kind == "ip", address).when(kind == "phone", phone).otherwise(_reshaped(value, digest))
+    return F.concat(made_up, *(number(40 + i, 10).cast("string") for i in range(attempt - IN_FORMAT + 1)))
 
 
 def _by_script(name: Column, made_up: Callable[[str], Column]) -> Column:
-    return F.when(name.rlike(r"\p{IsCyrillic}"), made_up("cyrillic")).otherwise(made_up("latin"))
+    return F.when(name.rlike(r"\p{IsCyrillic}"), made_up("cyrillic")).when(name.rlike(r"\p{IsGreek}"), made_up("greek")).otherwise(made_up("latin"))
 
 
 def _syllables(script: str, digest: Column, n: int) -> Column:
@@ -157,6 +171,18 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     return others.unionByName(_name_surrogates(values.where("kind = 'name'"), key))
 
 
+def _other_mentions(pairs: DataFrame) -> DataFrame:
+    """`pairs` with the full and last names of people who are named with a title.
+
+    Adds `mention`: the value as it stands between other words, NULL for values found by pattern.
+    """
+    # What follows the title, and what follows the last space.
+    names = [F.struct(*(F.regexp_replace(c, before, "").alias(c) for c in ("value", "surrogate"))) for before in ("^[^ ]+ ", "^.* ")]
+    people = pairs.where(F.col("value").rlike(f"^{KINDS['name']}$")).withColumn("_name", F.explode(F.array(*names)))
+    people = people.select("_doc_id", "_content", "_name.*").withColumn("mention", F.concat(F.lit(r"\Q"), "value", F.lit(r"\E")))
+    return pairs.withColumn("mention", F.lit(None).cast("string")).unionByName(people)
+
+
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     """All rows and columns of `docs` with surrogates in `text`, and n_replaced.
 
@@ -165,11 +191,17 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     text = [F.col("doc_id").alias("_doc_id"), F.xxhash64("text").alias("_content")]
     found = docs.select(*text, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY_KIND), F.lit(0)))).alias("value")).distinct()
     found = saved(found)
-    pairs = found.join(draw_surrogates(found, key), "value").groupBy("_doc_id", "_content").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new"))
+    pairs = _other_mentions(found.join(draw_surrogates(found, key), "value"))
+    pairs = pairs.groupBy("_doc_id", "_content", "value").agg(F.min("surrogate").alias("surrogate"), F.min("mention").alias("mention"))
+    # Longer names first, so that a full name is not taken for a last name.
+    mentions = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(F.length("mention"), "mention")), asc=False), lambda m: m["mention"]), "|")
+    pairs = pairs.groupBy("_doc_id", "_content").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new"), mentions.alias("_mentions"))
     joined = docs.join(pairs, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_content")), "left")
-    old, between = F.regexp_extract_all("text", F.lit(ANY_KIND), F.lit(0)), F.split("text", ANY_KIND, -1)
+    named = F.concat(F.lit(rf"{ANY_KIND}|(?<![\p{{L}}\p{{N}}])(?:"), "_mentions", F.lit(r")(?![\p{L}\p{N}])"))
+    split = lambda pattern: (F.regexp_extract_all("text", pattern, F.lit(0)), F.split("text", pattern, -1))
+    old, between = (F.when(F.col("_mentions") != "", with_names).otherwise(plain) for with_names, plain in zip(split(named), split(F.lit(ANY_KIND)), strict=True))
     joined = joined.withColumns({"_old": F.when(F.col("_new").isNotNull(), old), "_between": F.when(F.col("_new").isNotNull(), between)})
-    parts = F.zip_with("_between", "_old", lambda a, b: F.concat(a, F.coalesce(F.element_at("_new", b), F.lit(""))))
+    parts = F.zip_with("_between", "_old", lambda a, b: F.concat(a, F.coalesce(F.element_at("_new", b), b, F.lit(""))))
     replaced = F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(parts, ""))
     others = [F.col(c) for c in docs.columns if c != "text"]
     return joined.select(*others, replaced.alias("text"), F.coalesce(F.size("_old"), F.lit(0)).alias("n_replaced"))

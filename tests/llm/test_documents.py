@@ -127,6 +127,31 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert [new[i].text for i in (3, 4, 5)] == [None, "", "nothing here"]
 
 
+def test_other_mentions_of_a_named_person_go_too(spark):
+    # Made-up people.
+    data = [
+        (1, "Mrs Anna Weber called. Anna Weber will call again; Weber said so. Dr Anna Weber. Weberei Anna"), (2, "Weber is a trade here."),
+        (3, "Mr Weber met Mrs Eva Weber and Mrs Weber-Roth. Eva Weber left."), (4, "Κυρία Ελένη Παππά και Παππά"), (4, "Κυρία Ελένη Παππά και Παππά"),
+    ]
+    found = surrogates.replace_private_data(spark.createDataFrame(data, "doc_id long, text string"), "key").collect()
+    new = {r.doc_id: r.text for r in found}
+    assert len(found) == 5
+    first, last = re.match(r"Mrs (\w+) (\w+) called", new[1]).groups()
+    assert new[1] == f"Mrs {first} {last} called. {first} {last} will call again; {last} said so. Dr {first} {last}. Weberei Anna"
+    assert new[2] == data[1][1]
+    assert "Eva" not in new[3] and "Weber" not in new[3] and new[3].count(last) == 4
+    greek = new[4].split()
+    assert greek[0] == "Κυρία" and greek[2] == greek[4] != "Παππά" and re.fullmatch(r"[\u0370-\u03ff]+", greek[1] + greek[2])
+
+
+def test_more_values_than_a_format_has_room_for(spark, monkeypatch):
+    # All surrogates of these made-up numbers would have to be one of ten.
+    monkeypatch.setattr(surrogates, "_reshaped", lambda text, digest: surrogates._digits(digest, 0, 10).cast("string"))
+    values = spark.range(60).select(F.format_string("4111 1111 1111 %04d", "id").alias("value"))
+    new = [r.surrogate for r in surrogates.draw_surrogates(values, "key").collect()]
+    assert len(new) == len(set(new)) == 60
+
+
 def test_last_names_keep_their_surrogate(spark):
     # Made-up names: 40 people of one last name, and more last names than four syllables can give.
     word = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(4))
