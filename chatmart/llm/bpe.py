@@ -3,7 +3,8 @@
 The merges of a vocabulary are compiled into a transducer that reads a piece of text byte by
 byte. A state holds, for each place where a longer token may still begin, the tokens up to
 that place; whatever all of these agree on is emitted, so output lags by one longest token
-at most. A state is determinised and kept once texts have reached it a few times; before that the rest of the piece follows all open places side by side. Decoding runs tokens through a
+at most. A state is determinised and kept once texts have reached it a few times; before that
+the rest of the piece follows all open places side by side. Decoding runs tokens through a
 UTF-8 state machine that carries an unfinished character from one token to the next.
 
 Defined results: NULL and empty texts have no tokens and decode to an empty text. Byte
@@ -31,10 +32,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
 #: States, pairs of tokens and encoded pieces that a worker keeps before it starts afresh. They
-#: take about 800, 100 and 200 bytes each.
+#: take about 800, 100 and 180 bytes each.
 MAX_STATES = 100_000
 MAX_PAIRS = 250_000
-MAX_PIECES = 400_000
+MAX_PIECES = 1_000_000
 #: Longer pieces aren't kept.
 PIECE_CHARS = 64
 #: How often a move is wanted before it is kept, and places to count this.
@@ -218,16 +219,24 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Packed token ids of pieces, worked out when first asked for."""
+    """Packed token ids of pieces, worked out when first asked for.
+
+    When half of the room is full, its pieces become the earlier ones, and those before them
+    go. A piece that comes up again moves over, so frequent pieces are never worked out twice.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.transducer = Transducer(ranks)
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES:
+        packed = self.earlier.get(piece)
+        if packed is None:
+            ids = self.transducer.encode(piece.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= MAX_PIECES // 2:
+            self.earlier = dict(self)
             self.clear()
-        ids = self.transducer.encode(piece.encode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= PIECE_CHARS:
             self[piece] = packed
         return packed

@@ -18,7 +18,7 @@ def test_tokens_equal_those_of_a_public_library(spark):
     other = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"[^\s", r"[^\s").replace(r"\P{White_Space}", r"\S"), mergeable_ranks=ranks, special_tokens={})
     chance = random.Random(5)
     pieces = [token.decode("utf-8", "ignore") for token in ranks]
-    texts = ["".join(chance.choice(pieces) for _ in range(30)) for _ in range(200)] + [None, "", "a" * 3000, " \n\n x", "👩‍🚀 é"]
+    texts = ["".join(chance.choice(pieces) for _ in range(30)) for _ in range(200)] + ["".join(chance.choice("a1, \n\t'sé\u00a0") for _ in range(12)) for _ in range(2000)] + [None, "", "a" * 3000, " \n\n x", "👩‍🚀 é"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     for row in bpe.decode_ids(bpe.encode_texts(docs, path), path).collect():
         ids = other.encode_ordinary(row.text or "")
