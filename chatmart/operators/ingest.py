@@ -250,10 +250,11 @@ def check_exports(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = D
     """Raise ``ExportError`` naming offending exports unless every export parses whole."""
     if lines.isEmpty():
         raise ExportError("no export lines to parse")
-    problems = export_problems(lines, formats, chunk_size).orderBy("source").limit(5).collect()
-    if problems:
-        listed = ", ".join(f"{r['source']} ({r['problem']})" for r in problems)
-        raise ExportError(f"exports cannot be parsed: {listed}")
+    problems = export_problems(lines, formats, chunk_size)
+    first = problems.orderBy("source").limit(5).collect()
+    if first:
+        listed = ", ".join(f"{r['source']} ({r['problem']})" for r in first)
+        raise ExportError(f"{problems.count()} exports cannot be parsed, the first of them: {listed}")
 
 
 def out_of_order_stamps(chats: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
