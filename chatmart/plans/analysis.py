@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmart.operators import activity, approximate, clustering, graph, questions, sharing, similarity, topics
+from chatmart.operators import activity, approximate, bursts, clustering, graph, questions, sharing, similarity, topics
 from chatmart.operators import dimensions as dims
 from chatmart.operators.facts import fact_chat as build_fact_chat
 from chatmart.operators.facts import tokenize_messages
@@ -153,3 +153,14 @@ def member_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_links_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The links that members share."""
     return sharing.shared_links(_chats(spark, tables_dir))
+
+
+def topic_experts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who answers the questions on each topic."""
+    return questions.topic_experts(_chats(spark, tables_dir), dims.dim_topic(spark))
+
+
+def topic_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a topic was mentioned about twice as often as usual."""
+    chats = _chats(spark, tables_dir)
+    return bursts.topic_bursts(tokenize_messages(chats), dims.dim_topic(spark), chats, tables.landing_calendar(spark, tables_dir))

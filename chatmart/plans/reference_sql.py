@@ -848,6 +848,64 @@ CALENDAR_LANDING_BUILD_SQL = (
     + ")"
 )
 
+TOPIC_EXPERTS_SQL = rf"""
+WITH {TOPICS_CTE},
+q AS (
+  SELECT DISTINCT timestamp, sender, message FROM chat_messages
+  WHERE sender IS NOT NULL AND regexp_matches(message, '\?([{WHITE_SPACE}]|$)')
+),
+s AS (SELECT DISTINCT timestamp, sender FROM chat_messages WHERE sender IS NOT NULL),
+n AS (
+  SELECT q.timestamp, q.sender, q.message, min(s.timestamp) AS answered_at
+  FROM q JOIN s ON s.timestamp > q.timestamp AND s.timestamp <= q.timestamp + INTERVAL 30 MINUTE AND s.sender <> q.sender
+  GROUP BY ALL
+),
+t AS (
+  SELECT DISTINCT n.*, topic FROM (
+    SELECT *, unnest(regexp_split_to_array(message, '[ \t\n\f\r]+')) AS tok FROM n
+  ) n JOIN topics ON regexp_replace(lower(tok), '^([^.,?!;:"''`+=<>|&%$~*^]*)[.,?!;:"''`+=<>|&%$~*^]+', '\1') = topic
+),
+d AS (SELECT DISTINCT topic, timestamp, sender, message, answered_at FROM t),
+a AS (
+  SELECT topic, s.sender, count(*) AS n_answered, count(DISTINCT d.sender) AS n_askers
+  FROM d JOIN s ON s.timestamp = answered_at AND s.sender <> d.sender GROUP BY ALL
+)
+SELECT *, rank() OVER (PARTITION BY topic ORDER BY n_answered DESC) AS rank FROM a
+"""
+
+CROSS_FORUM_MEMBERS_SQL = (
+    _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE
+    + """,
+c AS (SELECT sender, source, count(*) AS n FROM seed WHERE sender IS NOT NULL GROUP BY ALL)
+SELECT sender, count(*) AS n_forums, CAST(sum(n) AS BIGINT) AS n_messages,
+       first(source ORDER BY n DESC, source) AS main_forum, max(n) / sum(n) AS main_share
+FROM c GROUP BY sender HAVING count(*) > 1
+"""
+)
+
+FORUM_MONTHLY_SCORECARD_SQL = (
+    _INGEST_WITH + "," + CHATS_FROM_EXPORTS_CTE + "," + TOPICS_CTE
+    + r""",
+m AS (SELECT *, date_trunc('month', timestamp) AS mon, min(timestamp) OVER (PARTITION BY source, sender) AS joined FROM seed),
+people AS (SELECT source, mon, sender, count(*) AS n FROM m WHERE sender IS NOT NULL GROUP BY ALL),
+tops AS (SELECT source, mon, first(sender ORDER BY n DESC, sender) AS top_member FROM people GROUP BY ALL),
+toks AS (SELECT source, mon, unnest(regexp_split_to_array(message, '[ \t\n\f\r]+')) AS tok FROM m WHERE message IS NOT NULL),
+hits AS (
+  SELECT source, mon, topic, count(*) AS n
+  FROM toks JOIN topics ON regexp_replace(lower(tok), '^([^.,?!;:"''`+=<>|&%$~*^]*)[.,?!;:"''`+=<>|&%$~*^]+', '\1') = topic GROUP BY ALL
+),
+top_topics AS (SELECT source, mon, first(topic ORDER BY n DESC, topic) AS top_topic FROM hits GROUP BY ALL),
+totals AS (
+  SELECT source, mon, count(*) AS n_messages, count(DISTINCT sender) AS n_members,
+         count(DISTINCT CASE WHEN date_trunc('month', joined) = mon THEN sender END) AS n_new_members
+  FROM m GROUP BY ALL
+)
+SELECT source, CAST(year(mon) AS INT) AS year, CAST(month(mon) AS INT) AS month, n_messages, n_members, n_new_members, top_member, top_topic
+FROM totals LEFT JOIN tops USING (source, mon) LEFT JOIN top_topics USING (source, mon)
+"""
+)
+
+
 STORAGE_SQL = {
     "calendar_landing_build": CALENDAR_LANDING_BUILD_SQL,
     "write_chats_csv": "SELECT * FROM chat_messages",
@@ -899,4 +957,7 @@ def reference_sql() -> dict[str, str]:
         "unanswered_questions": UNANSWERED_QUESTIONS_SQL,
         "member_retention_cohorts": MEMBER_RETENTION_COHORTS_SQL,
         "shared_links_report": SHARED_LINKS_REPORT_SQL,
+        "topic_experts": TOPIC_EXPERTS_SQL,
+        "cross_forum_members": CROSS_FORUM_MEMBERS_SQL,
+        "forum_monthly_scorecard": FORUM_MONTHLY_SCORECARD_SQL,
     }
