@@ -20,6 +20,9 @@ CHATS = StructType(
     ]
 )
 
+# A chat message with the time at which a phone delivered it.
+MESSAGE_FEED = StructType([StructField("received_at", TimestampNTZType()), *CHATS.fields])
+
 EXPORT_LINES = StructType(
     [
         StructField("source", StringType()),
@@ -57,6 +60,7 @@ WORD_FACT = StructType(
 TABLES = {
     "chat_messages": CHATS,
     "export_lines": EXPORT_LINES,
+    "message_feed": MESSAGE_FEED,
     "landing_calendar": CALENDAR,
     "public_holidays": HOLIDAYS,
     "topic_keywords": TOPICS,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,19 +58,24 @@ def store_table(
     path = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
     writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    point_table(spark, name, df.schema, partition_by or (), path)
+    return spark.table(name)
+
+
+def point_table(spark: SparkSession, name: str, schema: StructType, partition_by: list[str] | tuple[str, ...], path: str) -> None:
+    """Let the named table show the Parquet files under ``path``, which need not be complete yet."""
     if "." in name:
         ensure_database(spark, name.split(".")[0])
-    partition_by = list(partition_by or [])
-    columns = [(f.name, f.dataType.simpleString()) for f in df.schema]
+    partition_by = list(partition_by)
+    columns = [(f.name, f.dataType.simpleString()) for f in schema]
     if spark.catalog.tableExists(name):
         stored = spark.catalog.listColumns(name)
         if {(c.name, c.dataType) for c in stored} == set(columns) and [c.name for c in stored if c.isPartition] == partition_by:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
-            return spark.table(name)
+            return
         spark.sql(f"DROP TABLE {name}")
     _create_table(spark, name, columns, partition_by, path)
-    return spark.table(name)
 
 
 #: With this off, a table has whatever partitions its folder holds, so they change together with it.
