@@ -10,6 +10,9 @@ levels (per chunk, then per message) so that no task holds a whole export.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,26 +142,28 @@ def _source_status(assigned: DataFrame) -> DataFrame:
     )
 
 
-def audit_assigned(assigned: DataFrame, formats=DEFAULT_FORMATS) -> DataFrame:
-    """Per-export audit from lines already assigned to their headers."""
+def audit_tagged(tagged: DataFrame, formats=DEFAULT_FORMATS) -> DataFrame:
+    """Per-export audit from lines with their header format, in one aggregate.
+
+    Line numbers are contiguous in each export, so the first header's number says how many
+    lines stand before it.
+    """
     is_header = F.col("format").isNotNull()
     ts = header_timestamp(F.col("line"), F.col("format"), formats)
-    used = [F.max(F.when(F.col("format") == f.name, 1).otherwise(0)) for f in formats]
-    n_formats = used[0]
-    for u in used[1:]:
-        n_formats = n_formats + u
-    return assigned.groupBy("source").agg(
+    used = (F.max(F.when(F.col("format") == f.name, 1).otherwise(0)) for f in formats)
+    before_header = F.min(F.when(is_header, F.col("line_no"))) - F.min("line_no")
+    return tagged.groupBy("source").agg(
         F.count(F.lit(1)).cast("long").alias("n_lines"),
         F.count_if(is_header).cast("long").alias("n_messages"),
-        n_formats.cast("long").alias("n_formats"),
+        reduce(add, used).cast("long").alias("n_formats"),
         F.count_if(is_header & ts.isNull()).cast("long").alias("n_bad_stamps"),
-        F.count_if(F.col("header_line").isNull()).cast("long").alias("n_preamble"),
+        F.coalesce(before_header, F.count(F.lit(1))).cast("long").alias("n_preamble"),
     ).withColumn("rejected", F.col("n_messages") == 0)
 
 
-def audit_exports(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+def audit_exports(lines: DataFrame, formats=DEFAULT_FORMATS) -> DataFrame:
     """Per export: lines, messages, formats used, bad stamps, preamble lines and rejection."""
-    return audit_assigned(assign_lines(lines, formats, chunk_size), formats)
+    return audit_tagged(_tagged(lines, formats), formats)
 
 
 def quarantine_assigned(assigned: DataFrame, formats) -> DataFrame:
@@ -213,18 +218,18 @@ def parse_chats(
     checks of ``parse_chats_strict`` run first and raise ``ExportError``.
     """
     if strict:
-        check_exports(lines, formats, chunk_size)
+        check_exports(lines, formats)
     assigned = assign_lines(lines, formats, chunk_size)
     return (
         chats_from_assigned(assigned, formats, continuation, chunk_size),
         quarantine_assigned(assigned, formats),
-        audit_assigned(assigned, formats),
+        audit_tagged(assigned, formats),
     )
 
 
-def export_problems(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+def export_problems(lines: DataFrame, formats=DEFAULT_FORMATS) -> DataFrame:
     """Exports that strict parsing rejects: (source, problem), one row per source and problem."""
-    audit = audit_exports(lines, formats, chunk_size)
+    audit = audit_exports(lines, formats)
     return audit.filter((F.col("n_messages") == 0) | (F.col("n_bad_stamps") > 0)).select(
         "source",
         F.when(F.col("n_messages") == 0, F.lit(NO_HEADER)).otherwise(F.lit(BAD_STAMP)).alias("problem"),
@@ -241,16 +246,16 @@ def parse_chats_strict(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: in
     Raises ``ExportError`` naming offending sources when the input has no
     lines, an export has no header line, or a header stamp is impossible.
     """
-    check_exports(lines, formats, chunk_size)
+    check_exports(lines, formats)
     chats, _, _ = parse_chats(lines, formats, "append", chunk_size)
     return chats
 
 
-def check_exports(lines: DataFrame, formats=DEFAULT_FORMATS, chunk_size: int = DEFAULT_CHUNK) -> None:
+def check_exports(lines: DataFrame, formats=DEFAULT_FORMATS) -> None:
     """Raise ``ExportError`` naming offending exports unless every export parses whole."""
     if lines.isEmpty():
         raise ExportError("no export lines to parse")
-    problems = export_problems(lines, formats, chunk_size)
+    problems = export_problems(lines, formats)
     first = problems.orderBy("source").limit(5).collect()
     if first:
         listed = ", ".join(f"{r['source']} ({r['problem']})" for r in first)

@@ -12,6 +12,7 @@ from chatmart import schemas
 from chatmart.operators import dimensions as dims
 from chatmart.operators import facts, quality, reports, sharing
 from chatmart.operators.ingest import parse_chats
+from chatmart.plans.ingest import land_exports
 from chatmart.sources import csv_landing, tables
 from chatmart.sources.catalog import ensure_checkpoint_dir, publish_view, store_table, work_location
 
@@ -154,12 +155,7 @@ def full_refresh_run(spark: SparkSession, tables_dir: str, root: str | None = No
     a stop at any point) gives the same tables and rows.
     """
     root = root or work_location(spark, "full_refresh_run")
-    parsed, quarantine, audit = parse_chats(tables.export_lines(spark, tables_dir))
-    store_table(quarantine, _table(LANDING_DB, "fr_quarantine"), f"{root}/landing/quarantine")
-    store_table(audit, _table(LANDING_DB, "fr_export_audit"), f"{root}/landing/export_audit")
-    chats = store_table(
-        parsed.select("timestamp", "sender", "message"), _table(LANDING_DB, "fr_chats"), f"{root}/landing/chats"
-    )
+    chats = land_exports(spark, tables.export_lines(spark, tables_dir), f"{root}/landing", "fr_landing")
     built = build_tables(spark, chats, tables.landing_calendar(spark, tables_dir), f"{root}/warehouse", "fr_warehouse")
     run_warehouse_checks(spark, built, f"{root}/warehouse/check_results", "fr_warehouse")
     return spark.sql("SELECT * FROM fr_warehouse.report_member_rankings")

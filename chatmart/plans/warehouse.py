@@ -68,7 +68,7 @@ def tag_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, name: str, view_sql: str, **sources: DataFrame) -> DataFrame:
-    """Store the tables that a report reads and publish the report as a view over them."""
+    """Store what a report reads and publish the report as a view over them."""
     names = {}
     for source, df in sources.items():
         names[source] = f"warehouse.{name}_{source}"
@@ -96,7 +96,7 @@ def report_member_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily member ranking, published as the view `warehouse.report_member_rankings`."""
     return _published(
         spark, "report_member_rankings", reports.REPORT_MEMBER_RANKINGS,
-        fact_chat=_fact_chat(spark, tables_dir), dim_date=_dim_date(spark, tables_dir),
+        fact_chat=_fact_chat(spark, tables_dir).select("date_key", "sender", "timestamp"), dim_date=_dim_date(spark, tables_dir),
     )
 
 
@@ -112,7 +112,7 @@ def report_animal_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest part of each working day per sender, published as `warehouse.report_animal_types`."""
     return _published(
         spark, "report_animal_types", reports.REPORT_ANIMAL_TYPES,
-        fact_chat=_fact_chat(spark, tables_dir), dim_hour=dims.dim_hour(spark), dim_date=_dim_date(spark, tables_dir),
+        fact_chat=_fact_chat(spark, tables_dir).select("date_key", "hour_key", "sender"), dim_hour=dims.dim_hour(spark), dim_date=_dim_date(spark, tables_dir),
     )
 
 
