@@ -906,6 +906,21 @@ FROM totals LEFT JOIN tops USING (source, mon) LEFT JOIN top_topics USING (sourc
 )
 
 
+CALENDAR_ROLLOVER_SQL = r"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS date FROM range(DATE '2020-01-01', DATE '2027-01-11', INTERVAL 1 DAY) t(d)
+  WHERE CAST(d AS DATE) NOT IN (SELECT date FROM landing_calendar)
+),
+h AS (
+  SELECT date, string_agg(holiday, '; ' ORDER BY holiday) AS holiday
+  FROM (SELECT DISTINCT date, holiday FROM public_holidays WHERE holiday IS NOT NULL) GROUP BY date
+),
+c AS (SELECT CAST(timestamp AS DATE) AS date, count(*) AS n FROM chat_messages GROUP BY ALL)
+SELECT date, CAST(isodow(date) - 1 AS INTEGER) AS week_day, dayname(date) AS day_name, CAST(month(date) AS INTEGER) AS month,
+       monthname(date) AS month_name, CAST(year(date) AS INTEGER) AS year, holiday, coalesce(n, 0) AS n_messages
+FROM days LEFT JOIN h USING (date) LEFT JOIN c USING (date)
+"""
+
 STORAGE_SQL = {
     "calendar_landing_build": CALENDAR_LANDING_BUILD_SQL,
     "write_chats_csv": "SELECT * FROM chat_messages",
@@ -920,6 +935,7 @@ STORAGE_SQL = {
     "merge_overlapping_exports": MERGE_OVERLAPPING_EXPORTS_SQL,
     "incremental_warehouse_run": INCREMENTAL_WAREHOUSE_RUN_SQL,
     "holiday_list_update": HOLIDAY_LIST_UPDATE_SQL,
+    "calendar_rollover": CALENDAR_ROLLOVER_SQL,
     "full_refresh_run": FULL_REFRESH_RUN_SQL,
     "stream_export_ingest": EXPORT_TO_CHAT_SEED_SQL,
     "stream_member_daily_counts": STREAM_MEMBER_DAILY_COUNTS_SQL,

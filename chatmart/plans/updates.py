@@ -118,3 +118,38 @@ def incremental_warehouse_run(spark: SparkSession, tables_dir: str, root: str |
     store = DayVersions(spark, root or work_location(spark, "live_warehouse", uuid.uuid4().hex), database)
     build_by_day(store, tables.chats(spark, tables_dir), tables.landing_calendar(spark, tables_dir))
     return merge_into_warehouse(store, parse_chats(tables.export_lines(spark, tables_dir))[0])
+
+
+def extend_calendar(store: DayVersions, calendar: str, holidays: DataFrame, until: str) -> DataFrame:
+    """Add the days up to `until` that the stored table `calendar` lacks, and give waiting messages their day.
+
+    Messages outside the calendar have no day in the facts. Only those are read and written
+    again; the ones that still have no day stay as they are. Returns the added days with their
+    holiday and number of messages. The calendar is stored last, so a run that was stopped can
+    simply be repeated; another run for the same day gives no rows and changes nothing.
+    """
+    spark, earlier, version = store.spark, store.current(), store.new()
+    ensure_checkpoint_dir(spark)
+    before = spark.table(calendar)
+    added = dims.landing_calendar(spark, holidays, end=until).join(F.broadcast(before.select("date")), "date", "left_anti").checkpoint()
+    if added.isEmpty():
+        return added.withColumn("n_messages", F.lit(0).cast("long"))
+    extended = before.unionByName(added)
+    dim_date = store_table(dims.dim_date(extended), f"{store.database}.dim_date", f"{store.root}/dim_date")
+    waiting = store.read("chats", ["date_key", *CHAT], earlier).where("date_key IS NULL").select(*CHAT)
+    _write_days(store, _with_day(waiting, dim_date), version)
+    written = spark.read.parquet(f"{store.root}/chats/version={version}").select("date_key")
+    # The messages without a day are listed anew even if none is left.
+    store.list_days(written.unionByName(spark.createDataFrame([(None,)], "date_key date")).distinct(), version, earlier)
+    _finish(store, version)
+    store_table(extended, calendar, f"{store.root}/calendar")
+    messages = F.broadcast(store.read("chats", ["date_key"], version).join(F.broadcast(added), F.col("date_key") == F.col("date")).groupBy("date").agg(F.count("*").alias("n_messages")))
+    return added.join(messages, "date", "left").fillna(0, ["n_messages"])
+
+
+def calendar_rollover(spark: SparkSession, tables_dir: str, until: str = "2027-01-10", root: str | None = None, database: str = "rolled_warehouse") -> DataFrame:
+    """Build the warehouse with the landing calendar, then extend that to the day of the run."""
+    store = DayVersions(spark, root or work_location(spark, "rolled_warehouse", uuid.uuid4().hex), database)
+    calendar = store_table(tables.landing_calendar(spark, tables_dir), "landing.rolled_calendar", f"{store.root}/calendar")
+    build_by_day(store, tables.chats(spark, tables_dir), calendar)
+    return extend_calendar(store, "landing.rolled_calendar", tables.public_holidays(spark, tables_dir), until)

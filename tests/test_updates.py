@@ -13,6 +13,7 @@ import pytest
 from chatmart import schemas
 from chatmart.operators import dimensions as dims
 from chatmart.plans import storage, updates
+from chatmart.sources.catalog import store_table
 from chatmart.sources.versions import DayVersions
 
 STORED = [
@@ -81,3 +82,31 @@ def test_merge_equals_a_full_build_after_a_stop_at_any_step(spark, scratch_dir,
     version = store.current()
     assert updates.merge_into_warehouse(store, chats(spark, EXPORTED)).count() == 0
     assert store.current() == version and contents(spark, "kept_by_day") == expected
+
+
+def test_extended_calendar_equals_a_full_build_after_a_stop(spark, scratch_dir, monkeypatch):
+    holidays = spark.createDataFrame([(dt.date(2020, 1, 5), "Made-up Day"), (dt.date(2020, 1, 2), "Not in the old list")], "date date, holiday string")
+    rows = chats(spark, [("2020-01-02 10:00", "Ann", "java"), ("2020-01-04 10:00", "Ann", "rust"), ("2020-01-04 10:00", "Ann", "rust"), ("2068-12-31 00:00", "Ben", "zig")])
+    old = dims.landing_calendar(spark, holidays.limit(0), "2020-01-01", "2020-01-03")
+    store = DayVersions(spark, f"{scratch_dir}/by_day", "rolled_test")
+    store_table(old, "landing.test_rolled", f"{scratch_dir}/calendar")
+    updates.build_by_day(store, rows, old)
+    new = dims.landing_calendar(spark, holidays, "2020-01-04", "2020-01-05")
+    storage.build_tables(spark, rows, old.unionByName(new), f"{scratch_dir}/full", "rolled_full")
+    extend = lambda: updates.extend_calendar(store, "landing.test_rolled", holidays, "2020-01-05")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    # Before the new version takes effect, and after it but before the calendar is stored.
+    for step in (DayVersions, "switch"), (updates, "publish_warehouse"):
+        with monkeypatch.context() as patched:
+            patched.setattr(*step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                extend()
+    found = {(row.date, row.week_day, row.holiday, row.n_messages) for row in extend().collect()}
+    assert found == {(dt.date(2020, 1, 4), 5, None, 2), (dt.date(2020, 1, 5), 6, "Made-up Day", 0)}
+    assert contents(spark, "rolled_test") == contents(spark, "rolled_full")
+    version = store.current()
+    assert extend().count() == 0 and store.current() == version
+    assert contents(spark, "rolled_test") == contents(spark, "rolled_full")
