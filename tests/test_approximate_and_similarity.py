@@ -84,3 +84,13 @@ def test_blocks_of_a_full_bucket_lose_no_pair(spark, monkeypatch):
     keyed = spark.createDataFrame([(i, 10, 0, 7) for i in range(20)] + [(99, 10, 0, 8)], "id long, size int, band int, bucket long")
     pairs = [tuple(r) for r in similarity._bucket_pairs(keyed, 0.7).collect()]
     assert sorted(pairs) == list(itertools.combinations(range(20), 2))
+
+
+def test_near_duplicates_do_not_depend_on_word_positions(spark):
+    # Made-up texts: each pair differs by a word in front, and all texts share their second or third word.
+    texts = [["first", "common", *(f"w{i}x{k}" for k in range(40))] for i in range(12)]
+    rows = [(dt.datetime(2024, 1, 1), "x", " ".join(t)) for words in texts for t in (words, ["again", *words])]
+    chats = spark.createDataFrame(rows, schemas.CHATS)
+    assert similarity.near_duplicate_messages(chats).count() == 12
+    sets = similarity.word_sets(chats).select("id", F.size("words").alias("size"), F.explode(similarity._signature_bands(F.col("words"), 10, 10)).alias("b"))
+    assert similarity._bucket_pairs(sets.select("id", "size", "b.band", "b.bucket"), 0.7).count() == 12
