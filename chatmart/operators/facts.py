@@ -40,19 +40,24 @@ def tokenize_messages(chats: DataFrame, punctuation: str = "first") -> DataFrame
     lower-cased and lose their first punctuation run (or all punctuation);
     tokens left empty are dropped. NULL messages give no rows.
     """
+    return _words(chats.withColumn("date", F.to_date("timestamp")), "date", punctuation)
+
+
+def _words(chats: DataFrame, day: str, punctuation: str) -> DataFrame:
     raw = chats.filter(F.col("message").isNotNull()).select(
-        F.to_date("timestamp").alias("date"),
-        "sender",
-        F.explode(split_tokens(F.col("message"))).alias("token"),
+        day, "sender", F.explode(split_tokens(F.col("message"))).alias("token")
     )
     return raw.filter(~cleans_to_empty(F.col("token"))).select(
-        "date", "sender", clean_token(F.col("token"), punctuation).alias("word")
+        day, "sender", clean_token(F.col("token"), punctuation).alias("word")
     )
 
 
 def word_counts(tokens: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Count token rows per (date_key, sender, word); dates outside the calendar merge into NULL."""
-    keyed = tokens.join(calendar_keys(dim_date), tokens["date"] == F.col("date_key"), "left")
+    return _count_words(tokens.join(calendar_keys(dim_date), tokens["date"] == F.col("date_key"), "left"))
+
+
+def _count_words(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy("date_key", "sender", "word").agg(
         F.count(F.lit(1)).cast("long").alias("count")
     )
@@ -61,3 +66,12 @@ def word_counts(tokens: DataFrame, dim_date: DataFrame) -> DataFrame:
 def fact_word_count(chats: DataFrame, dim_date: DataFrame, punctuation: str = "first") -> DataFrame:
     """Word occurrences per calendar day, sender and word (no stop words, no stemming)."""
     return word_counts(tokenize_messages(chats, punctuation), dim_date)
+
+
+def keyed_word_count(chats: DataFrame, punctuation: str = "first") -> DataFrame:
+    """The word fact of chats that have their ``date_key`` already.
+
+    Where the chats are partitioned by ``date_key`` and ``sender``, words are counted in
+    place. Messages take far less room than their words, so it pays to partition them first.
+    """
+    return _count_words(_words(chats, "date_key", punctuation))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ BY_DAY = {
     "fact_chat": ["date_key", "hour_key", "sender", "message", "timestamp"],
     "fact_word_count": ["date_key", "sender", "word", "count"],
 }
+#: How messages are partitioned before their words are counted.
+MEMBER_DAY = ["date_key", "sender"]
 DIMENSIONS = ("dim_date", "dim_hour", "dim_topic")
 REPORTS = {
     "report_member_rankings": reports.REPORT_MEMBER_RANKINGS,
@@ -41,11 +44,22 @@ def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def _write_days(store: DayVersions, chats: DataFrame, version: str) -> None:
-    """Store chats (date_key, timestamp, sender, message) and both facts of their days."""
+    """Store chats (date_key, timestamp, sender, message) and both facts of their days.
+
+    The chats are read three times, so they should be kept, partitioned by `MEMBER_DAY`.
+    """
     dim_date = store.spark.table(f"{store.database}.dim_date")
-    chats = store.write(chats, "chats", version)
+    store.write(chats, "chats", version)
     store.write(facts.fact_chat(chats.select(*CHAT), dim_date), "fact_chat", version)
-    store.write(facts.fact_word_count(chats, dim_date), "fact_word_count", version)
+    store.write(facts.keyed_word_count(chats), "fact_word_count", version)
+
+
+def _partition_and_write_days(store: DayVersions, chats: DataFrame, version: str) -> None:
+    chats = chats.repartition(*MEMBER_DAY).persist(StorageLevel.DISK_ONLY)
+    try:
+        _write_days(store, chats, version)
+    finally:
+        chats.unpersist()
 
 
 def _finish(store: DayVersions, version: str) -> None:
@@ -74,7 +88,7 @@ def build_by_day(store: DayVersions, chats: DataFrame, calendar: DataFrame) -> N
     for name, rows in zip(DIMENSIONS, (dims.dim_date(calendar), dims.dim_hour(spark), dims.dim_topic(spark)), strict=True):
         store_table(rows, f"{store.database}.{name}", f"{store.root}/{name}")
     version = store.new()
-    _write_days(store, _with_day(chats, spark.table(f"{store.database}.dim_date")), version)
+    _partition_and_write_days(store, _with_day(chats, spark.table(f"{store.database}.dim_date")), version)
     store.list_days(spark.read.parquet(f"{store.root}/chats/version={version}").select("date_key").distinct(), version)
     _finish(store, version)
 
@@ -91,10 +105,22 @@ def merge_into_warehouse(store: DayVersions, incoming: DataFrame) -> DataFrame:
     spark, earlier, version = store.spark, store.current(), store.new()
     dim_date = spark.table(f"{store.database}.dim_date")
     ensure_checkpoint_dir(spark)
-    incoming = _with_day(incoming.select(*CHAT), dim_date).checkpoint()
+    incoming = _with_day(incoming.select(*CHAT), dim_date).persist(StorageLevel.DISK_ONLY)
     stored = _on_days(store.read("chats", ["date_key", *CHAT], earlier), incoming.select("date_key").distinct())
     both = stored.select("*", F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(incoming.select("*", F.lit(0).alias("_old"), F.lit(1).alias("_new")))
-    copies = both.groupBy("date_key", *CHAT).agg(F.sum("_old").alias("before"), F.greatest(F.sum("_old"), F.sum("_new")).alias("copies")).checkpoint()
+    # Partitioned once, for comparing messages as well as for counting their words.
+    copies = both.repartition(*MEMBER_DAY).groupBy("date_key", *CHAT).agg(F.sum("_old").alias("before"), F.greatest(F.sum("_old"), F.sum("_new")).alias("copies"))
+    copies = copies.persist(StorageLevel.DISK_ONLY)
+    try:
+        return _merge_copies(store, copies, earlier, version)
+    finally:
+        copies.unpersist()
+        incoming.unpersist()
+
+
+def _merge_copies(store: DayVersions, copies: DataFrame, earlier: str, version: str) -> DataFrame:
+    """Refresh the days with rows that have more `copies` than `before`."""
+    spark = store.spark
     gained = copies.groupBy("date_key").agg(F.sum("before").alias("messages_before"), F.sum(F.col("copies") - F.col("before")).alias("messages_added"))
     gained = gained.where("messages_added > 0").checkpoint()
     if gained.isEmpty():
@@ -137,7 +163,7 @@ def extend_calendar(store: DayVersions, calendar: str, holidays: DataFrame, unti
     extended = before.unionByName(added)
     dim_date = store_table(dims.dim_date(extended), f"{store.database}.dim_date", f"{store.root}/dim_date")
     waiting = store.read("chats", ["date_key", *CHAT], earlier).where("date_key IS NULL").select(*CHAT)
-    _write_days(store, _with_day(waiting, dim_date), version)
+    _partition_and_write_days(store, _with_day(waiting, dim_date), version)
     written = spark.read.parquet(f"{store.root}/chats/version={version}").select("date_key")
     # The messages without a day are listed anew even if none is left.
     store.list_days(written.unionByName(spark.createDataFrame([(None,)], "date_key date")).distinct(), version, earlier)

@@ -36,9 +36,12 @@ class DayVersions:
         return f"v{uuid.uuid4().hex}"
 
     def write(self, df: DataFrame, table: str, version: str) -> DataFrame:
-        """Store what `version` adds to a table, and return it as stored."""
+        """Store what `version` adds to a table, and return it as stored.
+
+        Versions are kept and hold mostly text, which zstd packs better than the default.
+        """
         path = f"{self.root}/{table}/version={version}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     def list_days(self, changed: DataFrame, version: str, earlier: str | None = None) -> None:

@@ -12,6 +12,7 @@ import pytest
 
 from chatmart import schemas
 from chatmart.operators import dimensions as dims
+from chatmart.operators import facts
 from chatmart.plans import storage, updates
 from chatmart.sources.catalog import store_table
 from chatmart.sources.versions import DayVersions
@@ -110,3 +111,21 @@ def test_extended_calendar_equals_a_full_build_after_a_stop(spark, scratch_dir,
     version = store.current()
     assert extend().count() == 0 and store.current() == version
     assert contents(spark, "rolled_test") == contents(spark, "rolled_full")
+
+
+def test_words_of_a_refresh_are_counted_without_moving_them(spark, scratch_dir, monkeypatch):
+    store = DayVersions(spark, scratch_dir, "counted_in_place")
+    written, write = [], DayVersions.write
+
+    def recording(self, df, table, version):
+        if table == "fact_word_count":
+            written.append(df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return write(self, df, table, version)
+
+    monkeypatch.setattr(DayVersions, "write", recording)
+    updates.build_by_day(store, chats(spark, STORED), calendar(spark))
+    updates.merge_into_warehouse(store, chats(spark, EXPORTED))
+    assert len(written) == 2 and not any("Exchange hashpartitioning" in plan for plan in written)
+    merged = storage.merge_chats(chats(spark, STORED), chats(spark, EXPORTED))
+    expected = facts.fact_word_count(merged, dims.dim_date(calendar(spark)))
+    assert Counter(map(tuple, spark.table("counted_in_place.fact_word_count").collect())) == Counter(map(tuple, expected.collect()))
