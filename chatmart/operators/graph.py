@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +92,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 20, chec
     return ranks
 
 
+#: Up to so many members, their ranks are sent to every task rather than joined by a shuffle.
+BROADCAST_MEMBERS = 2_000_000
+
+
+def _meetings(msgs: DataFrame, window_minutes: int) -> DataFrame:
+    """Who wrote at a stamp and who is answered there: timestamp, sender, n (messages written), heard (0 or 1).
+
+    Partitioned and sorted by timestamp.
+    """
+    at = _senders_at(msgs)
+    before = _answered_stamps(msgs, window_minutes)
+    heard = at.select(F.col("timestamp").alias("prev_ts"), "sender").join(before, "prev_ts")
+    rows = at.select("timestamp", "sender", "n", F.lit(0).alias("heard")).unionByName(
+        heard.select("timestamp", "sender", F.lit(0).cast("long").alias("n"), F.lit(1).alias("heard"))
+    )
+    together = rows.repartition("timestamp").groupBy("timestamp", "sender").agg(F.sum("n").alias("n"), F.max("heard").alias("heard"))
+    return together.sortWithinPartitions("timestamp")
+
+
 def reply_graph_influence(
     chats: DataFrame, damping: float = 0.85, iterations: int = 20, window_minutes: int = 30
 ) -> DataFrame:
@@ -100,32 +120,33 @@ def reply_graph_influence(
     Rank flows from senders to the stamps they wrote at, and from each stamp to
     the senders of the stamp before, less what a sender would pass to themselves.
     So the work grows with the messages, however many members write at once.
+    The senders of a stamp and of the one before it stay together on one task in
+    all iterations; only sums per member move between tasks.
     """
-    msgs = chats.filter(F.col("sender").isNotNull())
-    at = _senders_at(msgs).checkpoint(eager=True)
-    before = _answered_stamps(msgs, window_minutes).checkpoint(eager=True)
-    heard = before.join(at.select(F.col("timestamp").alias("prev_ts"), "sender"), "prev_ts").select("timestamp", "sender")
-    heard = heard.checkpoint(eager=True)
-    own = heard.join(at, ["timestamp", "sender"]).groupBy("sender").agg(F.sum("n").alias("own"))
-    audience = heard.groupBy("timestamp").agg(F.count(F.lit(1)).alias("audience"))
-    spoken = at.join(audience, "timestamp").select("timestamp", "sender", "n", "audience").checkpoint(eager=True)
-    volume = spoken.groupBy("timestamp").agg(F.sum("n").alias("volume"))
-    sent = spoken.groupBy("sender").agg(F.sum(F.col("n") * F.col("audience")).alias("sent"))
-    received = heard.join(volume, "timestamp").groupBy("sender").agg(F.sum("volume").alias("received"))
-    self_replies = F.coalesce("own", F.lit(0))
-    members = sent.join(received, "sender", "full").join(own, "sender", "left").select(
-        "sender",
-        self_replies.alias("own"),
-        (F.coalesce("sent", F.lit(0)) - self_replies).alias("replies_sent"),
-        (F.coalesce("received", F.lit(0)) - self_replies).alias("replies_received"),
+    meetings = _meetings(chats.filter(F.col("sender").isNotNull()), window_minutes).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _influence(meetings, damping, iterations)
+    finally:
+        meetings.unpersist()
+
+
+def _influence(meetings: DataFrame, damping: float, iterations: int) -> DataFrame:
+    stamp = Window.partitionBy("timestamp")
+    met = meetings.select("sender", "n", "heard", F.sum("heard").over(stamp).alias("audience"), F.sum("n").over(stamp).alias("volume"))
+    own = F.sum(F.col("n") * F.col("heard"))
+    members = met.groupBy("sender").agg(
+        own.alias("own"),
+        (F.sum(F.col("n") * F.col("audience")) - own).alias("replies_sent"),
+        (F.sum(F.col("heard") * F.col("volume")) - own).alias("replies_received"),
     ).where("replies_sent > 0 OR replies_received > 0").checkpoint(eager=True)
     n = members.count()
     share = F.when(F.col("replies_sent") > 0, F.col("influence") / F.col("replies_sent")).otherwise(0.0)
     ranks = members.withColumn("influence", F.lit(1.0 / max(n, 1)))
     for _ in range(iterations if n else 0):
         shares = ranks.select("sender", share.alias("share"))
-        passed = spoken.join(shares, "sender").groupBy("timestamp").agg(F.sum(F.col("n") * F.col("share")).alias("passed"))
-        flow = heard.join(passed, "timestamp").groupBy("sender").agg(F.sum("passed").alias("flow"))
+        shares = F.broadcast(shares) if n <= BROADCAST_MEMBERS else shares
+        passed = meetings.join(shares, "sender").select("sender", "heard", F.sum(F.col("n") * F.col("share")).over(stamp).alias("passed"))
+        flow = passed.where("heard = 1").groupBy("sender").agg(F.sum("passed").alias("flow"))
         # Members who never reply spread their rank evenly.
         idle = ranks.where("replies_sent = 0").agg(F.sum("influence")).first()[0] or 0.0
         gained = F.greatest(F.coalesce("flow", F.lit(0.0)) - F.col("own") * share, F.lit(0.0))

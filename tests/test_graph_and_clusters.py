@@ -73,6 +73,32 @@ def test_influence_equals_pagerank_over_listed_edges(spark):
         assert row.replies_received == sum(e.weight for e in listed if e.dst == name)
 
 
+def exchanges(plan):
+    """The shuffles by key that a plan makes itself, not those behind rows it finds stored."""
+    found, stored_at = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if stored_at is None or depth <= stored_at:
+            stored_at = depth if "InMemoryRelation" in line else None
+            found += [line.strip(" :+-")] if "Exchange hashpartitioning" in line else []
+    return found
+
+
+def test_iterations_move_only_sums_per_member(spark, monkeypatch):
+    rows = [(T(2024, 1, 1, i % 5, i % 7), f"made-up {i % 9}", "x") for i in range(400)]
+    chats, plans = spark.createDataFrame(rows, schemas.CHATS), []
+    checkpoint = type(chats).checkpoint
+
+    def recording(self, *args, **kwargs):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(chats), "checkpoint", recording)
+    assert graph.reply_graph_influence(chats, iterations=3).count() == 9
+    moved = [line for plan in plans[-3:] for line in exchanges(plan)]
+    assert moved and all(line.startswith("Exchange hashpartitioning(sender") for line in moved)
+
+
 def test_influence_of_no_messages_is_empty(spark):
     assert graph.reply_graph_influence(spark.createDataFrame([], schemas.CHATS)).count() == 0
 
